@@ -28,12 +28,12 @@ def refit_elasticity(history: DataFrame, latest: DataFrame, prior_weight: float
     steps = rows.select(
         "key", "run_date", "h1", "h2", "h3", "h4",
         (F.lag("on_hand", 1).over(w) - F.col("on_hand")).alias("drop"),
-        F.log(price / F.lag(price, 1).over(w)).alias("dp"),
+        F.log(F.try_divide(price, F.lag(price, 1).over(w))).alias("dp"),
     )
     triples = steps.select(
         "h1", "h2", "h3", "h4",
         F.col("dp").alias("x"),
-        F.log(F.col("drop") / F.lag("drop", 1).over(w)).alias("y"),
+        F.log(F.try_divide(F.col("drop"), F.lag("drop", 1).over(w))).alias("y"),
     ).where(
         F.col("x").isNotNull() & F.col("y").isNotNull() & (F.col("x") != 0)
         & ~F.isnan("y") & (F.abs(F.col("y")) < 20)

@@ -60,8 +60,8 @@ def summarise(weekly: DataFrame, group: list[str], cfg: ModelConfig = DEFAULT_CO
     cost of sold and unsold units, summed weekly margin, final margin
     (final net - total cost).
     """
-    aggs = [
-        F.max("md_count").alias("md_count"),
+    aggs = [] if "md_count" in group else [F.max("md_count").alias("md_count")]
+    aggs += [
         F.max_by("net", "week").alias("final_net"),
         F.greatest(F.lit(0.0), F.max("net")).alias("peak_net"),
         F.max_by("closing", "week").alias("final_oh"),

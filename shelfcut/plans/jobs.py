@@ -18,6 +18,8 @@ from shelfcut.session import run_path, stage_path
 from shelfcut.sources import tables
 
 CFG = DEFAULT_CONFIG
+# Merges used to fold the whole history into the keyed item table.
+UPSERT_MERGES = 6
 
 
 # ---------------------------------------------------------------- input preparation
@@ -419,3 +421,90 @@ def changed_items(spark: SparkSession, tables_dir: str) -> DataFrame:
 def elasticity_refit(spark: SparkSession, tables_dir: str) -> DataFrame:
     hist = common.history(spark, tables_dir)
     return elasticity.refit_elasticity(hist, snapshot.latest_snapshot(hist))
+
+
+# ---------------------------------------------------------------- exports, loads and merges
+
+def snapshot_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest snapshot, commas scrubbed, exported as TSV; the previous export is archived by date."""
+    from shelfcut.sources import snapshot_text
+
+    rows = snapshot.scrub_delimiters(common.latest(spark, tables_dir))
+    run_date = rows.agg(F.max("run_date")).first()[0]
+    root = stage_path(spark, "snapshot_export")
+    snapshot_text.export_snapshot(spark, rows.drop("loaded_at"), root, str(run_date))
+    return rows
+
+
+def snapshot_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed rows of the raw export; lines that do not parse are quarantined with a reason."""
+    from shelfcut.sources import snapshot_text
+
+    good, bad = snapshot_text.load_snapshot_lines(tables.read_snapshot_lines(spark, tables_dir))
+    bad.write.mode("overwrite").parquet(stage_path(spark, "snapshot_load_quarantine"))
+    return good
+
+
+def snapshot_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge every weekly snapshot, oldest first, into a keyed item table."""
+    from shelfcut.operators import upsert
+
+    hist = common.history(spark, tables_dir)
+    path = run_path(spark, "snapshot_upsert")
+    dates = [r[0] for r in hist.select("run_date").distinct().orderBy("run_date").collect()]
+    # Whole run_dates are merged in order; consecutive weeks share a merge so
+    # the number of table rewrites stays bounded (the result is the same).
+    groups = max(1, min(len(dates), UPSERT_MERGES))
+    step = -(-len(dates) // groups) if dates else 1
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    for i in range(0, len(dates), step):
+        lo, hi = dates[i], dates[min(i + step, len(dates)) - 1]
+        upsert.merge_latest(spark, path, hist.where(F.col("run_date").between(F.lit(lo), F.lit(hi))),
+                            buckets=buckets, track_snapshots=True)
+    return upsert.read_keyed(spark, path)
+
+
+# ---------------------------------------------------------------- streaming
+
+def stream_latest_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from shelfcut.streaming import history as sh
+
+    base = run_path(spark, "stream_latest_snapshot")
+    return sh.stream_latest_snapshot(spark, sh.history_stream(spark, tables_dir), f"{base}/table", f"{base}/checkpoint")
+
+
+def stream_run_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from shelfcut.streaming import history as sh
+
+    base = run_path(spark, "stream_run_gate")
+    return sh.stream_run_gate(spark, sh.history_stream(spark, tables_dir), f"{base}/table", f"{base}/checkpoint", CFG)
+
+
+def stream_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from shelfcut.streaming import history as sh
+
+    base = run_path(spark, "stream_quarantine")
+    return sh.stream_quarantine(spark, sh.history_stream(spark, tables_dir), f"{base}/quarantine",
+                                f"{base}/accepted", f"{base}/checkpoint", CFG)
+
+
+def stream_current_position(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from shelfcut.streaming import history as sh
+
+    base = run_path(spark, "stream_current_position")
+    return sh.stream_current_position(spark, sh.history_stream(spark, tables_dir), f"{base}/table",
+                                      f"{base}/metrics", f"{base}/checkpoint", CFG)
+
+
+def feed_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the current, weekly and markdown feeds as dated headerless CSV files."""
+    from shelfcut.plans import nightly
+
+    return nightly.feed_export(spark, tables_dir, CFG)
+
+
+def nightly_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gate, export, batch, optimise, project, complete, report and export; resumable."""
+    from shelfcut.plans import nightly
+
+    return nightly.nightly_run(spark, tables_dir, CFG)
