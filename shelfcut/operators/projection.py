@@ -23,14 +23,9 @@ ITEM_ATTRIBUTES = ["org", "plan_name", "store_grp", "season_cd", "h1", "h2", "h3
 
 def projection_inputs(selected: DataFrame, bounded_items: DataFrame, cfg: ModelConfig = DEFAULT_CONFIG) -> DataFrame:
     """Selected ladders joined to the item attributes the fold and the reports need."""
-    items = scoring.kernel_inputs(bounded_items, cfg, with_cost=True).join(
-        bounded_items.select(
-            "key",
-            *[F.col(c).alias(f"item_{c}") for c in ITEM_ATTRIBUTES],
-            F.coalesce(F.col("initial_buy"), F.lit(0.0)).alias("ib"),
-        ),
-        "key",
-    ).drop("md_count")
+    attributes = [F.col(c).alias(f"item_{c}") for c in ITEM_ATTRIBUTES]
+    attributes.append(F.coalesce(F.col("initial_buy"), F.lit(0.0)).alias("ib"))
+    items = scoring.kernel_inputs(bounded_items, cfg, with_cost=True, attributes=attributes).drop("md_count")
     return selected.join(items, "key")
 
 

@@ -86,10 +86,12 @@ KERNEL_ITEM_COLUMNS = [
 ]
 
 
-def kernel_inputs(bounded_items: DataFrame, cfg: ModelConfig = DEFAULT_CONFIG, with_cost: bool = False) -> DataFrame:
+def kernel_inputs(bounded_items: DataFrame, cfg: ModelConfig = DEFAULT_CONFIG, with_cost: bool = False,
+                  attributes: list[Column] | None = None) -> DataFrame:
     """The narrow per-item row the fold needs (explicit select: no column travels in vain)."""
     f = week_factor_columns(cfg)
     extra = [F.coalesce(F.col("cost"), F.col("reg_price") * 0.25).alias("cost")] if with_cost else []
+    extra += attributes or []
     return bounded_items.select(
         *KERNEL_ITEM_COLUMNS,
         F.col("season_cd").isin(*cfg.basics).alias("is_basic"),
@@ -112,7 +114,57 @@ SCORE_SCHEMA = T.StructType(
 )
 
 
-def _score_batches(batches, cfg: ModelConfig, depth_window: int | None):
+def _best_per_group(group: np.ndarray, score: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+    """Index of the best row per group: highest score, then the smallest ladder."""
+    order = np.lexsort(tuple(cuts[:, i] for i in range(cuts.shape[1] - 1, -1, -1)) + (-score, group))
+    g = group[order]
+    first = np.ones(len(g), dtype=bool)
+    first[1:] = g[1:] != g[:-1]
+    return order[first]
+
+
+def what_if_candidates(item: np.ndarray, cuts: np.ndarray, md_count: np.ndarray, score: np.ndarray,
+                       legit: np.ndarray, n_items: int, margin: int, exact: bool) -> np.ndarray:
+    """Mask of rows later stages can use: first cut within ``margin`` of the optimum's.
+
+    With ``exact`` False it also drops rows that no scenario can select: only
+    the optimum, first-cut moves, parallel and leading-cut shifts, and the
+    best ladder per first cut are kept.  It is a superset of what the Spark
+    windows select, computed where all of an item's ladders already are.
+    """
+    keep = np.zeros(len(item), dtype=bool)
+    lg = np.nonzero(legit)[0]
+    if len(lg) == 0:
+        return keep
+    best = lg[_best_per_group(item[lg], score[lg], cuts[lg])]
+    opt = np.zeros((n_items, cuts.shape[1]), dtype=np.int64)
+    has_opt = np.zeros(n_items, dtype=bool)
+    opt[item[best]] = cuts[best]
+    has_opt[item[best]] = True
+    depths = cuts - opt[item]
+    d1 = depths[:, 0]
+    keep = has_opt[item] & (np.abs(d1) <= margin)
+    if exact:
+        return keep
+    used = np.arange(cuts.shape[1])[None, :] < md_count[item][:, None]
+    is_opt = (depths == 0).all(axis=1)
+    moved = d1 != 0
+    first_cut = moved & (depths[:, 1:] == 0).all(axis=1)
+    same = depths == d1[:, None]
+    parallel = moved & np.where(used, same, True).all(axis=1)
+    lead = np.zeros(len(item), dtype=bool)
+    for k in (2, 3, 4):
+        lead |= moved & same[:, :k].all(axis=1) & (depths[:, k:] == 0).all(axis=1)
+    top = np.zeros(len(item), dtype=bool)
+    top[_best_per_group(item * 1000 + cuts[:, 0], score, cuts)] = True
+    return keep & (is_opt | first_cut | parallel | lead | top)
+
+
+def _score_batches(batches, cfg: ModelConfig, prefilter: str | None):
+    schema = pa.schema(
+        [(f.name, pa.string() if f.name == "key" else pa.int32() if isinstance(f.dataType, T.IntegerType)
+          else pa.bool_() if isinstance(f.dataType, T.BooleanType) else pa.float64())
+         for f in SCORE_SCHEMA.fields])
     for batch in batches:
         if batch.num_rows == 0:
             continue
@@ -136,17 +188,11 @@ def _score_batches(batches, cfg: ModelConfig, depth_window: int | None):
             res = R.fold(block, c_item, cuts, cfg)
             first = cuts[:, 0]
             legit = (first >= lo[c_item]) & (first <= hi[c_item])
-            keep = np.ones(len(c_item), dtype=bool)
-            if depth_window is not None and len(c_item):
-                # Best legit first cut per item; ladders far from it can never be what-if material.
-                score = np.where(legit, res.final_net, -np.inf)
-                best = np.full(block.n, -np.inf)
-                np.maximum.at(best, c_item, score)
-                is_best = legit & (score == best[c_item])
-                best_first = np.full(block.n, 10**6, dtype=np.int64)
-                np.minimum.at(best_first, c_item[is_best], first[is_best])
-                keep = np.abs(first - best_first[c_item]) <= depth_window
-            idx = np.nonzero(keep)[0]
+            if prefilter is None or len(c_item) == 0:
+                idx = np.arange(len(c_item))
+            else:
+                idx = np.nonzero(what_if_candidates(c_item, cuts, block.md_count, res.final_net, legit, block.n,
+                                                    WHATIF_MARGIN, exact=prefilter == "depth"))[0]
             cols = [
                 keys.take(pa.array(c_item[idx])),
                 pa.array(block.md_count[c_item[idx]].astype(np.int32)),
@@ -155,10 +201,7 @@ def _score_batches(batches, cfg: ModelConfig, depth_window: int | None):
                 pa.array(res.final_net[idx]),
                 pa.array(res.peak_net[idx]),
             ]
-            yield pa.RecordBatch.from_arrays(cols, schema=pa.schema(
-                [(f.name, pa.string() if f.name == "key" else pa.int32() if isinstance(f.dataType, T.IntegerType)
-                  else pa.bool_() if isinstance(f.dataType, T.BooleanType) else pa.float64())
-                 for f in SCORE_SCHEMA.fields]))
+            yield pa.RecordBatch.from_arrays(cols, schema=schema)
 
 
 def scoring_partitions(df: DataFrame) -> int:
@@ -166,16 +209,16 @@ def scoring_partitions(df: DataFrame) -> int:
     return max(sc.defaultParallelism * 4, 8)
 
 
-def score_ladders(inputs: DataFrame, cfg: ModelConfig = DEFAULT_CONFIG, near_optimum_only: bool = False) -> DataFrame:
+def score_ladders(inputs: DataFrame, cfg: ModelConfig = DEFAULT_CONFIG, prefilter: str | None = None) -> DataFrame:
     """End-of-season net revenue of every feasible ladder of every item.
 
-    ``inputs`` comes from :func:`kernel_inputs`.  With ``near_optimum_only``
-    each task keeps only ladders whose first cut lies within the what-if
-    margin of the item's best legit first cut, which is all later stages use.
+    ``inputs`` comes from :func:`kernel_inputs`.  ``prefilter`` trims rows in
+    the task that scored them, before anything is shuffled: ``"depth"`` keeps
+    ladders whose first cut lies within the what-if margin of the item's
+    optimum; ``"scenarios"`` keeps only ladders a what-if scenario can pick.
     """
     parts = inputs.repartition(scoring_partitions(inputs), "key")
-    window = WHATIF_MARGIN if near_optimum_only else None
-    scored = parts.mapInArrow(lambda it: _score_batches(it, cfg, window), SCORE_SCHEMA)
+    scored = parts.mapInArrow(lambda it: _score_batches(it, cfg, prefilter), SCORE_SCHEMA)
     return scored.select(
         "key", "md_count",
         F.slice(F.array(*[F.col(f"md{i}") for i in range(1, 6)]), 1, F.col("md_count")).alias("ladder"),

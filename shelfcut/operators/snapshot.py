@@ -22,22 +22,20 @@ def row_fingerprint(df: DataFrame) -> Column:
     return F.xxhash64(*[F.col(c) for c in df.columns])
 
 
-def newest_first(df: DataFrame, *partition: str):
-    return Window.partitionBy(*partition).orderBy(
-        F.col("run_date").desc(), F.col("loaded_at").desc(), F.col("_tie").desc()
-    )
+def newest_first(*partition: str):
+    return Window.partitionBy(*partition).orderBy(F.col("run_date").desc(), F.col("loaded_at").desc())
 
 
 def latest_snapshot(history: DataFrame) -> DataFrame:
-    """Newest row per key: newest run_date, then latest loaded_at.
+    """Newest row per key: newest run_date, then latest loaded_at (remaining ties: any one).
 
     A ``row_number() == 1`` filter lets Spark cut each key to one row on the
-    map side (WindowGroupLimit) before the shuffle on key.
+    map side (WindowGroupLimit) before the shuffle on key.  Ordering only on
+    the two time columns keeps column pruning intact: a query that needs a
+    few columns reads only those (plus the key and the times).
     """
     cols = history.columns
-    ranked = history.withColumn("_tie", row_fingerprint(history)).withColumn(
-        "_rn", F.row_number().over(newest_first(history, "key"))
-    )
+    ranked = history.withColumn("_rn", F.row_number().over(newest_first("key")))
     return ranked.where(F.col("_rn") == 1).select(*cols)
 
 
@@ -91,8 +89,69 @@ def split_item_key(keys: DataFrame) -> DataFrame:
     )
 
 
+_DECODED = ["_cal", "_hd"] + [f"_e_{n}" for n in packed.CURVES]
+
+
+def decode_packed(df: DataFrame) -> DataFrame:
+    """Adds the parsed (not yet validated) packed columns, each decoded once."""
+    cols = {
+        "_cal": packed.calendar_weeks(F.col("md_week")),
+        "_hd": packed.depth_factor_values(F.col("high_disc_fact")),
+    }
+    for name, (column, marker, sep, kind, _) in packed.CURVES.items():
+        cols[f"_e_{name}"] = packed.curve_entries(F.col(column), marker, sep, kind)
+    return df.withColumns(cols)
+
+
+def _entries_ok(entries: Column) -> Column:
+    return ~F.exists(entries, lambda e: e["k"].isNull() | e["v"].isNull())
+
+
+def _calendar_ok(cfg: ModelConfig) -> Column:
+    weeks = F.col("_cal")
+    md_count = F.col("md_count")
+    starts = F.slice(weeks, 1, md_count)
+    out = F.try_element_at(weeks, md_count + 1)
+    increasing = F.forall(
+        F.sequence(F.lit(1), md_count),
+        lambda i: (i == 1) | (F.element_at(starts, i) > F.element_at(starts, i - 1)),
+    )
+    return (
+        F.col("md_week").isNotNull()
+        & (F.size(weeks) >= md_count + 1)
+        & ~F.exists(F.slice(weeks, 1, md_count + 1), lambda w: w.isNull())
+        & increasing
+        & (out >= F.element_at(starts, md_count))
+    )
+
+
+def decoded_reason(cfg: ModelConfig = DEFAULT_CONFIG) -> Column:
+    """First reason a row with :func:`decode_packed` columns cannot be optimised, NULL when it can."""
+    md_count = F.col("md_count")
+    any_null = F.lit(False)
+    for c in REQUIRED_NUMBERS:
+        any_null = any_null | F.col(c).isNull()
+    curves_ok = ~F.exists("_hd", lambda v: v.isNull())
+    for name in packed.CURVES:
+        curves_ok = curves_ok & _entries_ok(F.col(f"_e_{name}"))
+    zero_lift = F.exists("_e_lift", lambda e: e["v"] == 0)
+    return (
+        F.when(md_count.isNull() | (md_count < 1) | (md_count > cfg.max_markdowns), F.lit("md_count"))
+        .when(any_null, F.lit("null_number"))
+        .when((F.col("disc") < 0) | (F.col("disc") >= 1), F.lit("disc"))
+        .when(~_calendar_ok(cfg), F.lit("calendar"))
+        .when(~curves_ok | zero_lift, F.lit("curve"))
+        .when(md0_of(F.col("disc")) > 90, F.lit("no_ladder"))
+    )
+
+
+def with_reject_reason(df: DataFrame, cfg: ModelConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Adds ``reason`` (NULL for rows that can be optimised) plus the decoded columns."""
+    return decode_packed(df).withColumn("reason", decoded_reason(cfg))
+
+
 def reject_reason(cfg: ModelConfig = DEFAULT_CONFIG) -> Column:
-    """First reason a snapshot row cannot be optimised, NULL when it can."""
+    """Self-contained reason expression for a single row (decodes in place)."""
     md_count = F.col("md_count")
     any_null = F.lit(False)
     for c in REQUIRED_NUMBERS:
@@ -115,27 +174,77 @@ def reject_reason(cfg: ModelConfig = DEFAULT_CONFIG) -> Column:
 def item_rejects(latest: DataFrame, cfg: ModelConfig = DEFAULT_CONFIG) -> DataFrame:
     """Latest snapshots that cannot be optimised, with the first failing reason."""
     return (
-        latest.select("key", "run_date", reject_reason(cfg).alias("reason"))
+        with_reject_reason(latest, cfg).select("key", "run_date", "reason")
         .where(F.col("reason").isNotNull())
     )
 
 
+def _dedup_last(entries: Column) -> Column:
+    return F.filter(
+        entries,
+        lambda e, i: ~F.exists(F.slice(entries, i + 2, F.size(entries)), lambda later: later["k"] == e["k"]),
+    )
+
+
 def valid_items(latest: DataFrame, cfg: ModelConfig = DEFAULT_CONFIG) -> DataFrame:
     """Latest snapshots that pass every check, with decoded calendar and curves.
 
     Added columns: ``org_uc``, ``md0``, ``starts`` (array of start weeks),
     ``out_week``, ``depth_factors`` (16 multipliers for cuts 15..90), and the
     decoded curves ``holiday``, ``breakage``, ``lift``, ``share``, ``percent``
-    as array<struct<k, v>>.
+    as array<struct<k, v>> (last of repeated keys kept).
     """
-    ok = latest.where(reject_reason(cfg).isNull())
+    checked = with_reject_reason(latest, cfg).where(F.col("reason").isNull())
     md_count = F.col("md_count")
-    return ok.select(
-        "*",
+    factors = F.transform(
+        F.sequence(F.lit(1), F.lit(len(packed.DEPTH_CUTS))),
+        lambda i: F.coalesce(F.try_element_at("_hd", i), F.lit(1.0)),
+    )
+    return checked.select(
+        *latest.columns,
         F.upper("org").alias("org_uc"),
         md0_of(F.col("disc")).alias("md0"),
-        packed.calendar_starts(F.col("md_week"), md_count).alias("starts"),
-        packed.calendar_out_week(F.col("md_week"), md_count, cfg.missing_week).alias("out_week"),
-        packed.depth_factors(F.col("high_disc_fact")).alias("depth_factors"),
-        *[packed.curve(n).alias(n) for n in packed.CURVES],
+        F.slice("_cal", 1, md_count).alias("starts"),
+        F.element_at("_cal", md_count + 1).alias("out_week"),
+        factors.alias("depth_factors"),
+        *[_dedup_last(F.col(f"_e_{n}")).alias(n) for n in packed.CURVES],
     )
+
+
+# DuckDB reference SQL over the raw tables (registered as views under their names).
+
+ELIGIBLE_ROWS_SQL = """
+SELECT count(*) FILTER (WHERE md_count < 6) AS eligible_rows,
+       count(*) FILTER (WHERE md_count < 6) > 0 AS run
+FROM plan_history
+"""
+
+KEY_PARTS_SQL = """
+WITH k AS (SELECT DISTINCT key FROM plan_history)
+SELECT key,
+  CASE WHEN regexp_matches(split_part(key, '-', 1), '^[0-9]+$') THEN CAST(split_part(key, '-', 1) AS INTEGER) END AS business,
+  CASE WHEN regexp_matches(split_part(key, '-', 2), '^[0-9]+$') THEN CAST(split_part(key, '-', 2) AS INTEGER) END AS division,
+  CASE WHEN regexp_matches(split_part(key, '-', 3), '^[0-9]+$') THEN CAST(split_part(key, '-', 3) AS INTEGER) END AS line,
+  CASE WHEN regexp_matches(split_part(key, '-', 4), '^[0-9]+$') THEN CAST(split_part(key, '-', 4) AS INTEGER) END AS class_code,
+  CASE WHEN regexp_matches(split_part(key, '-', 5), '^[0-9]+$') THEN CAST(split_part(key, '-', 5) AS BIGINT) END AS item,
+  CASE WHEN regexp_matches(split_part(key, '-', 6), '^[0-9]+$') THEN CAST(split_part(key, '-', 6) AS INTEGER) END AS store
+FROM k
+"""
+
+SCRUBBED_HISTORY_SQL = """
+SELECT replace(key, ',', '-') AS key, run_date, loaded_at, replace(org, ',', '-') AS org,
+  h1, h2, h3, h4, h5, store,
+  replace(h1_desc, ',', '-') AS h1_desc, replace(h2_desc, ',', '-') AS h2_desc,
+  replace(h3_desc, ',', '-') AS h3_desc, replace(h4_desc, ',', '-') AS h4_desc,
+  replace(plan_name, ',', '-') AS plan_name, replace(store_grp, ',', '-') AS store_grp,
+  replace(season_cd, ',', '-') AS season_cd,
+  reg_price, disc, cost, on_hand, initial_buy, predicted_sale, std_revenue, initial_pe, seasonality,
+  ptd_ratio, sub, sal_value, clearance_flag_final, egp_flag, md_count,
+  replace(md_week, ',', '-') AS md_week, replace(high_disc_fact, ',', '-') AS high_disc_fact,
+  replace(h_dow_fac, ',', '-') AS h_dow_fac, replace(oh_breakage, ',', '-') AS oh_breakage,
+  replace(fwk_extra_percent_off, ',', '-') AS fwk_extra_percent_off,
+  replace(fwk_extra_pc_off_adj, ',', '-') AS fwk_extra_pc_off_adj,
+  replace(fwk_extra_pc_off, ',', '-') AS fwk_extra_pc_off,
+  sign_factor, circular, wow_decline
+FROM plan_history
+"""

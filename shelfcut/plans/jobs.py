@@ -116,9 +116,9 @@ def score_ladders(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scoring.score_ladders(scoring.kernel_inputs(b, CFG), CFG)
 
 
-def _near_optimum(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _near_optimum(spark: SparkSession, tables_dir: str, prefilter: str = "scenarios") -> DataFrame:
     b = common.bounded_items(spark, tables_dir, CFG)
-    return scoring.score_ladders(scoring.kernel_inputs(b, CFG), CFG, near_optimum_only=True)
+    return scoring.score_ladders(scoring.kernel_inputs(b, CFG), CFG, prefilter=prefilter)
 
 
 def optimal_ladder(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -126,7 +126,7 @@ def optimal_ladder(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ladder_depths(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows = scenarios.ladder_depths(scenarios.with_optimum(_near_optimum(spark, tables_dir)), CFG)
+    rows = scenarios.ladder_depths(scenarios.with_optimum(_near_optimum(spark, tables_dir, "depth")), CFG)
     return rows.select("key", "ladder", "opt", "depths", "depth", "legit", "net_rev")
 
 
@@ -213,7 +213,7 @@ PROJECTION_CARRY = ["key", "ladder", "md_count", "depth", "legit", "is_optimum",
 def projected_weeks(spark: SparkSession, tables_dir: str, cfg: ModelConfig = CFG) -> DataFrame:
     b = common.bounded_items(spark, tables_dir, cfg)
     sel = scenarios.selected_ladders(scenarios.tag_ladders(
-        scoring.score_ladders(scoring.kernel_inputs(b, cfg), cfg, near_optimum_only=True), cfg))
+        scoring.score_ladders(scoring.kernel_inputs(b, cfg), cfg, prefilter="scenarios"), cfg))
     inputs = projection.projection_inputs(sel, b, cfg)
     return projection.project(inputs, PROJECTION_CARRY, cfg)
 
