@@ -432,7 +432,7 @@ def snapshot_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = snapshot.scrub_delimiters(common.latest(spark, tables_dir))
     run_date = rows.agg(F.max("run_date")).first()[0]
     root = stage_path(spark, "snapshot_export")
-    snapshot_text.export_snapshot(spark, rows.drop("loaded_at"), root, str(run_date))
+    snapshot_text.export_snapshot(spark, rows, root, str(run_date))
     return rows
 
 
