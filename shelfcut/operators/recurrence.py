@@ -31,6 +31,8 @@ from shelfcut.config import DEFAULT_CONFIG, ModelConfig
 from shelfcut.operators.ladders import HIGHEST_CUT, STEP, ladder_dimension_rows
 
 MAX_STAGES = 5
+# Widest breakage curve (in tenths of a unit) kept as a dense per-item table.
+DENSE_BREAKAGE_WIDTH = 4096
 _NO_WEEK = 1 << 30
 _KEY_SPAN = np.int64(1) << np.int64(40)
 _KEY_OFFSET = np.int64(1) << np.int64(39)
@@ -67,11 +69,12 @@ def cents_of(values: np.ndarray) -> np.ndarray:
 
 def snapped_tenths(x: np.ndarray) -> np.ndarray:
     """Stock rounded to a tenth (ties down), returned in tenths as integers."""
-    m = np.mod(np.round(x * 100.0, 6), 10.0)
-    t = np.round(x * 10.0, 6)
-    r = np.where(m > 5, np.ceil(t), np.floor(t))
-    r = np.nan_to_num(r, nan=0.0, posinf=1e15, neginf=-1e15)
-    return np.clip(r, -1e11, 1e11).astype(np.int64)
+    with np.errstate(invalid="ignore"):
+        t = np.round(x * 10.0, 6)
+        r = np.where(np.mod(np.round(x * 100.0, 6), 10.0) > 5, np.ceil(t), np.floor(t))
+        r = np.clip(r, -1e11, 1e11)
+        r[np.isnan(r)] = 0.0
+    return r.astype(np.int64)
 
 
 @dataclass
@@ -105,6 +108,8 @@ class ItemBlock:
     brk_keys: np.ndarray  # sorted composite keys item * span + tenths
     brk_vals: np.ndarray
     disc_cents: np.ndarray
+    brk_low: np.ndarray | None = None  # dense table: lowest key per item
+    brk_table: np.ndarray | None = None  # (n, width) values, NaN where the curve has no key
 
 
 def item_block(batch: pa.RecordBatch) -> ItemBlock:
@@ -138,6 +143,17 @@ def item_block(batch: pa.RecordBatch) -> ItemBlock:
     comp = owner * _KEY_SPAN + (keys + _KEY_OFFSET)
     order = np.argsort(comp, kind="stable")
     disc = _col(batch, "disc")
+    brk_low = brk_table = None
+    if len(keys):
+        low = np.full(n, np.iinfo(np.int64).max)
+        high = np.full(n, np.iinfo(np.int64).min)
+        np.minimum.at(low, owner, keys)
+        np.maximum.at(high, owner, keys)
+        width = int((high - np.where(low > high, high, low)).max()) + 1
+        if width <= DENSE_BREAKAGE_WIDTH:
+            brk_low = np.where(low > high, 0, low)
+            brk_table = np.full((n, width), np.nan)
+            brk_table[owner, keys - brk_low[owner]] = vals
     return ItemBlock(
         n=n,
         md_count=md_count,
@@ -166,14 +182,22 @@ def item_block(batch: pa.RecordBatch) -> ItemBlock:
         brk_keys=comp[order],
         brk_vals=vals[order],
         disc_cents=cents_of(disc),
+        brk_low=brk_low,
+        brk_table=brk_table,
     )
 
 
-def _breakage(block: ItemBlock, item: np.ndarray, stock: np.ndarray) -> np.ndarray:
-    """B[r1(stock)] per candidate, 1 where the item's curve has no such key."""
+def _breakage(block: ItemBlock, item: np.ndarray, tenths: np.ndarray) -> np.ndarray:
+    """B[key] per candidate for stock keys in tenths, 1 where the item's curve has no such key."""
     if len(block.brk_keys) == 0:
         return np.ones(len(item))
-    q = item * _KEY_SPAN + (snapped_tenths(stock) + _KEY_OFFSET)
+    if block.brk_table is not None:
+        pos = tenths - block.brk_low[item]
+        width = block.brk_table.shape[1]
+        inside = (pos >= 0) & (pos < width)
+        v = block.brk_table[item, np.where(inside, pos, 0)]
+        return np.where(inside & ~np.isnan(v), v, 1.0)
+    q = item * _KEY_SPAN + (tenths + _KEY_OFFSET)
     pos = np.searchsorted(block.brk_keys, q)
     pos_c = np.minimum(pos, len(block.brk_keys) - 1)
     hit = block.brk_keys[pos_c] == q
@@ -212,6 +236,7 @@ def fold(block: ItemBlock, item: np.ndarray, cuts: np.ndarray, cfg: ModelConfig
     if cfg.floor_opening_stock:
         open_ = np.maximum(open_, 0.0)
     prev_open = block.on_hand[item].copy()
+    prev_tenths = snapped_tenths(prev_open)
     prev_d = block.disc[item].copy()
     prev_cents = block.disc_cents[item].copy()
     fee = block.fee[item].copy()
@@ -229,6 +254,9 @@ def fold(block: ItemBlock, item: np.ndarray, cuts: np.ndarray, cfg: ModelConfig
         weekly = {k: np.full((n, max(t_max, 1)), np.nan) for k in names}
         weekly["valid"] = np.zeros((n, max(t_max, 1)), dtype=bool)
 
+    # Basics skip the fade and the seasonality: multiplying by exactly 1.0
+    # leaves their demand bit-identical to the shorter product.
+    seas_b = np.where(basic, 1.0, seas)
     for t in range(t_max):
         a = int(active_at[t])
         it = item[:a]
@@ -237,22 +265,24 @@ def fold(block: ItemBlock, item: np.ndarray, cuts: np.ndarray, cfg: ModelConfig
         d = cut / 100.0
         start = block.is_start[it, t]
         dd = prev_d[:a]
-        lift = np.where(start, np.power((1 - d) / (1 - dd), pe[:a] * block.depth[it, cut // STEP]), 1.0)
+        lift = np.ones(a)
+        fs = fade_state[:a]
+        s_idx = np.nonzero(start)[0]
+        if len(s_idx):
+            s_it = it[s_idx]
+            s_cut = cut[s_idx]
+            ls = np.power((1 - d[s_idx]) / (1 - dd[s_idx]), pe[:a][s_idx] * block.depth[s_it, s_cut // STEP])
+            lift[s_idx] = ls
+            fs[s_idx] = np.power(((decline * ls) + keep) / ls, cfg.fade_exponent)
         sign = np.where(start, cfg.sign_lift, 1.0)
-        fs = np.where(start, np.power(((decline * lift) + keep) / lift, cfg.fade_exponent), fade_state[:a])
-        fade_state[:a] = fs
-        eff = np.where(start, 1.0, np.where(block.fade[it, t], fs, 1.0))
+        eff = np.where(start | ~block.fade[it, t] | basic[:a], 1.0, fs)
         eff = np.where(eff > 1, 1.0, eff)
         op = open_[:a]
-        brk = 1 - _breakage(block, it, prev_open[:a]) + _breakage(block, it, op)
+        op_tenths = snapped_tenths(op)
+        brk = 1 - _breakage(block, it, prev_tenths[:a]) + _breakage(block, it, op_tenths)
         brk = np.where(brk > 1.0, 1.0, brk)
-        hr = block.hr[it, t]
-        lr = block.lr[it, t]
-        dem = demand[:a]
         with np.errstate(all="ignore"):
-            basic_dem = dem * brk * lift * sign * hr * lr
-            other_dem = dem * brk * lift * eff * sign * seas[:a] * hr * lr
-        dem = np.where(basic[:a], basic_dem, other_dem)
+            dem = demand[:a] * brk * lift * eff * sign * seas_b[:a] * block.hr[it, t] * block.lr[it, t]
         demand[:a] = dem
 
         same = cut == prev_cents[:a]
@@ -291,6 +321,7 @@ def fold(block: ItemBlock, item: np.ndarray, cuts: np.ndarray, cfg: ModelConfig
             weekly["valid"][:a, t] = True
 
         prev_open[:a] = op
+        prev_tenths[:a] = op_tenths
         open_[:a] = close
         prev_d[:a] = d
         prev_cents[:a] = cut

@@ -114,9 +114,17 @@ SCORE_SCHEMA = T.StructType(
 )
 
 
-def _best_per_group(group: np.ndarray, score: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+def _group_max(group: np.ndarray, score: np.ndarray, n_groups: int) -> np.ndarray:
+    best = np.full(n_groups, -np.inf)
+    np.maximum.at(best, group, score)
+    return best
+
+
+def _best_per_group(group: np.ndarray, score: np.ndarray, cuts: np.ndarray, n_groups: int) -> np.ndarray:
     """Index of the best row per group: highest score, then the smallest ladder."""
-    order = np.lexsort(tuple(cuts[:, i] for i in range(cuts.shape[1] - 1, -1, -1)) + (-score, group))
+    tied = np.nonzero(score == _group_max(group, score, n_groups)[group])[0]
+    keys = tuple(cuts[tied, i] for i in range(cuts.shape[1] - 1, -1, -1)) + (group[tied],)
+    order = tied[np.lexsort(keys)]
     g = group[order]
     first = np.ones(len(g), dtype=bool)
     first[1:] = g[1:] != g[:-1]
@@ -136,7 +144,7 @@ def what_if_candidates(item: np.ndarray, cuts: np.ndarray, md_count: np.ndarray,
     lg = np.nonzero(legit)[0]
     if len(lg) == 0:
         return keep
-    best = lg[_best_per_group(item[lg], score[lg], cuts[lg])]
+    best = lg[_best_per_group(item[lg], score[lg], cuts[lg], n_items)]
     opt = np.zeros((n_items, cuts.shape[1]), dtype=np.int64)
     has_opt = np.zeros(n_items, dtype=bool)
     opt[item[best]] = cuts[best]
@@ -155,8 +163,9 @@ def what_if_candidates(item: np.ndarray, cuts: np.ndarray, md_count: np.ndarray,
     lead = np.zeros(len(item), dtype=bool)
     for k in (2, 3, 4):
         lead |= moved & same[:, :k].all(axis=1) & (depths[:, k:] == 0).all(axis=1)
-    top = np.zeros(len(item), dtype=bool)
-    top[_best_per_group(item * 1000 + cuts[:, 0], score, cuts)] = True
+    # Best score per (item, first cut), ties included: the windows break them.
+    by_first = item * 20 + cuts[:, 0] // 5
+    top = score == _group_max(by_first, score, n_items * 20)[by_first]
     return keep & (is_opt | first_cut | parallel | lead | top)
 
 

@@ -180,10 +180,11 @@ def item_rejects(latest: DataFrame, cfg: ModelConfig = DEFAULT_CONFIG) -> DataFr
 
 
 def _dedup_last(entries: Column) -> Column:
-    return F.filter(
-        entries,
-        lambda e, i: ~F.exists(F.slice(entries, i + 2, F.size(entries)), lambda later: later["k"] == e["k"]),
-    )
+    """Keeps the last entry of every repeated key (entries come back ordered by key)."""
+    tagged = F.transform(entries, lambda e, i: F.struct(e["k"].alias("k"), (-i).alias("neg_pos"), e["v"].alias("v")))
+    ordered = F.array_sort(tagged)
+    kept = F.filter(ordered, lambda e, i: (i == 0) | (F.element_at(ordered, i)["k"] != e["k"]))
+    return F.transform(kept, lambda e: F.struct(e["k"].alias("k"), e["v"].alias("v")))
 
 
 def valid_items(latest: DataFrame, cfg: ModelConfig = DEFAULT_CONFIG) -> DataFrame:
