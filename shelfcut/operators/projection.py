@@ -42,7 +42,8 @@ def _stage_last(s: int, c: str) -> Column:
     return F.max_by(F.when(F.col("stage") == s, F.col(c)), F.when(F.col("stage") == s, F.col("week")))
 
 
-def summarise(weekly: DataFrame, group: list[str], cfg: ModelConfig = DEFAULT_CONFIG) -> DataFrame:
+def summarise(weekly: DataFrame, group: list[str], cfg: ModelConfig = DEFAULT_CONFIG,
+              keys: tuple[str, ...] = ("key", "ladder")) -> DataFrame:
     """Per group (one projected ladder): padded stages, season totals, weekly series.
 
     Stage i (1..5): revenue, cmd, cost and units summed over its weeks; margin
@@ -55,7 +56,12 @@ def summarise(weekly: DataFrame, group: list[str], cfg: ModelConfig = DEFAULT_CO
     cost of sold and unsold units, summed weekly margin, final margin
     (final net - total cost).
     """
-    aggs = [] if "md_count" in group else [F.max("md_count").alias("md_count")]
+    # Group on the ladder's identity only; the other columns are constant per
+    # ladder and ride along, which keeps the grouping key small.
+    carried = [c for c in group if c not in keys]
+    aggs = [F.first(c).alias(c) for c in carried]
+    if "md_count" not in group:
+        aggs.append(F.max("md_count").alias("md_count"))
     aggs += [
         F.max_by("net", "week").alias("final_net"),
         F.greatest(F.lit(0.0), F.max("net")).alias("peak_net"),
@@ -82,7 +88,7 @@ def summarise(weekly: DataFrame, group: list[str], cfg: ModelConfig = DEFAULT_CO
             _stage_last(s, "closing").alias(f"s{s}_oh"),
             F.max_by(F.when(F.col("stage") == s, wos), F.when(F.col("stage") == s, F.col("week"))).alias(f"s{s}_wos"),
         ]
-    g = weekly.groupBy(*group).agg(*aggs)
+    g = weekly.groupBy(*keys).agg(*aggs)
     stages = []
     carried_oh = None
     for s in range(1, MAX_STAGES + 1):

@@ -508,3 +508,42 @@ def nightly_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     from shelfcut.plans import nightly
 
     return nightly.nightly_run(spark, tables_dir, CFG)
+
+
+# ---------------------------------------------------------------- planning outlooks
+
+def optimal_depth_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the recommended first cut sits from today's discount, per chain and division.
+
+    One row per (org, h2, step), step = optimum's first cut minus the current
+    discount in points (md0): items and their summed optimal net revenue.
+    """
+    b = common.bounded_items(spark, tables_dir, CFG)
+    best = scenarios.optimal_ladder(scoring.score_ladders(scoring.kernel_inputs(b, CFG), CFG, prefilter="scenarios"))
+    j = best.join(b.select("key", F.upper("org").alias("org"), "h2", "md0"), "key")
+    return j.groupBy("org", "h2", (F.col("ladder")[0] - F.col("md0")).alias("step")).agg(
+        F.count(F.lit(1)).alias("items"), F.sum("net_rev").alias("net_rev"))
+
+
+def plan_sellthrough_outlook(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per plan: today's sell-through against the end-of-season sell-through the optimum projects.
+
+    Over valid items that have an optimum: current = 1 - sum(on_hand) / sum(initial_buy);
+    projected = 1 - sum(final stock) / sum(initial_buy), initial_buy NULL counted as 0;
+    plus the summed projected net revenue (final) and the item count.
+    """
+    summary = projected_summary(projected_weeks(spark, tables_dir)).where("is_optimum")
+    b = common.bounded_items(spark, tables_dir, CFG).select("key", "on_hand")
+    j = summary.join(b, "key")
+    g = j.groupBy(F.col("item_plan_name").alias("plan_name")).agg(
+        F.count(F.lit(1)).alias("items"),
+        F.sum("on_hand").alias("on_hand"),
+        F.sum("ib").alias("initial_buy"),
+        F.sum("final_oh").alias("final_stock"),
+        F.sum("final_net").alias("net_rev"),
+    )
+    return g.select(
+        "plan_name", "items", "on_hand", "initial_buy", "final_stock", "net_rev",
+        (1 - F.try_divide(F.col("on_hand"), F.col("initial_buy"))).alias("current_sell_through"),
+        (1 - F.try_divide(F.col("final_stock"), F.col("initial_buy"))).alias("projected_sell_through"),
+    )

@@ -181,3 +181,23 @@ def test_snapshot_load_quarantines_bad_lines(spark, medium):
     good, bad = snapshot_text.load_snapshot_lines(lines)
     headers = lines.where(F.split("line", "\t")[0] == "key").count()
     assert good.count() + bad.count() + headers == lines.count()
+
+
+def test_optimal_depth_mix_matches_its_parts(spark, small):
+    mix = jobs.optimal_depth_mix(spark, small).toPandas()
+    best = jobs.optimal_ladder(spark, small).toPandas()
+    bounds = jobs.guideline_bounds(spark, small).toPandas()
+    items = jobs.latest_snapshot(spark, small).select("key", "org", "h2").toPandas()
+    j = best.merge(bounds, on="key").merge(items, on="key")
+    j["org"] = j["org"].str.upper()
+    j["step"] = j["ladder"].map(lambda lad: lad[0]) - j["md0"]
+    exp = j.groupby(["org", "h2", "step"], dropna=False).agg(items=("key", "size"), net_rev=("net_rev", "sum"))
+    assert int(mix["items"].sum()) == len(best) == int(exp["items"].sum())
+    assert abs(float(mix["net_rev"].sum()) - float(exp["net_rev"].sum())) < 1e-6 * max(1.0, float(exp["net_rev"].sum()))
+
+
+def test_plan_outlook_covers_optimised_items(spark, small):
+    out = jobs.plan_sellthrough_outlook(spark, small)
+    assert out.agg(F.sum("items")).first()[0] == jobs.optimal_ladder(spark, small).count()
+    bad = out.where(F.col("projected_sell_through") < F.col("current_sell_through") - 1e-9)
+    assert bad.count() == 0
