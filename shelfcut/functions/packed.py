@@ -135,14 +135,18 @@ def curve_is_valid(text: Column, marker: str, sep: str, kind: str) -> Column:
     return ~F.exists(curve_entries(text, marker, sep, kind), lambda e: e["k"].isNull() | e["v"].isNull())
 
 
+def last_per_key(entries: Column) -> Column:
+    """Keeps the last entry of every repeated key; entries come back ordered by key."""
+    tagged = F.transform(entries, lambda e, i: F.struct(e["k"].alias("k"), (-i).alias("neg_pos"), e["v"].alias("v")))
+    ordered = F.array_sort(tagged)
+    kept = F.filter(ordered, lambda e, i: (i == 0) | (F.element_at(ordered, i)["k"] != e["k"]))
+    return F.transform(kept, lambda e: F.struct(e["k"].alias("k"), e["v"].alias("v")))
+
+
 def keyed_curve(text: Column, marker: str, sep: str, kind: str) -> Column:
     """array<struct<k int, v double>> with the last of repeated keys kept; NULL if invalid."""
     entries = curve_entries(text, marker, sep, kind)
-    deduped = F.filter(
-        entries,
-        lambda e, i: ~F.exists(F.slice(entries, i + 2, F.size(entries)), lambda later: later["k"] == e["k"]),
-    )
-    return F.when(curve_is_valid(text, marker, sep, kind), deduped)
+    return F.when(curve_is_valid(text, marker, sep, kind), last_per_key(entries))
 
 
 def curve(name: str) -> Column:

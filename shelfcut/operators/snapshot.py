@@ -179,14 +179,6 @@ def item_rejects(latest: DataFrame, cfg: ModelConfig = DEFAULT_CONFIG) -> DataFr
     )
 
 
-def _dedup_last(entries: Column) -> Column:
-    """Keeps the last entry of every repeated key (entries come back ordered by key)."""
-    tagged = F.transform(entries, lambda e, i: F.struct(e["k"].alias("k"), (-i).alias("neg_pos"), e["v"].alias("v")))
-    ordered = F.array_sort(tagged)
-    kept = F.filter(ordered, lambda e, i: (i == 0) | (F.element_at(ordered, i)["k"] != e["k"]))
-    return F.transform(kept, lambda e: F.struct(e["k"].alias("k"), e["v"].alias("v")))
-
-
 def valid_items(latest: DataFrame, cfg: ModelConfig = DEFAULT_CONFIG) -> DataFrame:
     """Latest snapshots that pass every check, with decoded calendar and curves.
 
@@ -208,7 +200,7 @@ def valid_items(latest: DataFrame, cfg: ModelConfig = DEFAULT_CONFIG) -> DataFra
         F.slice("_cal", 1, md_count).alias("starts"),
         F.element_at("_cal", md_count + 1).alias("out_week"),
         factors.alias("depth_factors"),
-        *[_dedup_last(F.col(f"_e_{n}")).alias(n) for n in packed.CURVES],
+        *[packed.last_per_key(F.col(f"_e_{n}")).alias(n) for n in packed.CURVES],
     )
 
 
