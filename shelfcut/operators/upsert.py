@@ -39,15 +39,20 @@ def _newest(rows: DataFrame) -> DataFrame:
 
 
 def merge_latest(spark: SparkSession, path: str, rows: DataFrame, buckets: int = DEFAULT_BUCKETS,
-                 track_snapshots: bool = False) -> None:
+                 track_snapshots: bool = False, changes: bool = False):
     """Merge ``rows`` (history-shaped) into the keyed table at ``path``.
 
     With ``track_snapshots`` the table also keeps ``first_run_date`` and
     ``snapshots`` (distinct run_dates merged per key); rows must then come in
     run_date order, one or more whole run_dates at a time.
+
+    With ``changes`` it returns ``(replaced, replacing)``: the stored rows
+    that lost to newer ones and the rows that took their place (new keys have
+    no replaced row), both saved before the table is rewritten.
     """
     spark.sparkContext.getCheckpointDir() or storage_root(spark)
     cols = rows.columns
+    replaced = replacing = None
     incoming = rows.withColumn("bucket", bucket_of(buckets))
     if track_snapshots:
         dates = incoming.groupBy("key").agg(
@@ -78,16 +83,23 @@ def merge_latest(spark: SparkSession, path: str, rows: DataFrame, buckets: int =
         newer = newer.drop("_s_date", "_s_loaded", "_s_snaps", "_s_first", "_first", "_dates")
         kept = stored.join(newer.select("key"), "key", "left_anti")
         merged = kept.unionByName(newer.select(*kept.columns))
+        if changes:
+            replaced = stored.join(newer.select("key"), "key", "left_semi").select(*cols).checkpoint()
+            replacing = newer.select(*cols).checkpoint()
     else:
         if track_snapshots:
             incoming = incoming.withColumns({
                 "first_run_date": F.col("_first"), "snapshots": F.col("_dates").cast("bigint"),
             }).drop("_first", "_dates")
         merged = incoming
+        if changes:
+            replaced = spark.createDataFrame([], rows.schema)
+            replacing = incoming.select(*cols).checkpoint()
     out_cols = cols + (["first_run_date", "snapshots"] if track_snapshots else []) + ["bucket"]
     merged = merged.select(*out_cols).checkpoint()
     (merged.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("bucket").parquet(path))
+    return (replaced, replacing) if changes else None
 
 
 def read_keyed(spark: SparkSession, path: str) -> DataFrame:

@@ -493,7 +493,7 @@ def stream_current_position(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     base = run_path(spark, "stream_current_position")
     return sh.stream_current_position(spark, sh.history_stream(spark, tables_dir), f"{base}/table",
-                                      f"{base}/metrics", f"{base}/checkpoint", CFG)
+                                      f"{base}/state", f"{base}/metrics", f"{base}/checkpoint", CFG)
 
 
 def feed_export(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,8 +10,12 @@ restart from the checkpoint neither loses nor double-applies rows:
   the output table each batch;
 * quarantine: each micro-batch's failing rows are written as the partition of
   that batch id, so a replayed batch rewrites, never duplicates;
-* current position: the keyed latest table is merged, then the hierarchy
-  metrics are recomputed from it.
+* current position: the keyed latest table is merged; the rows a batch
+  replaced are subtracted from, and their replacements added to, a small
+  state of sums at the finest hierarchy grain (its size follows the
+  hierarchy, not the number of items); the 12 grouping sets are expanded from
+  that state.  Counts of non-NULL and non-zero terms keep NULL sums and zero
+  denominators exact despite the subtractions.
 """
 
 from __future__ import annotations
@@ -82,13 +86,52 @@ def stream_quarantine(spark: SparkSession, stream: DataFrame, quarantine: str, a
     return spark.read.parquet(quarantine).select("key", "run_date", "loaded_at", "reason")
 
 
-def stream_current_position(spark: SparkSession, stream: DataFrame, table: str, metrics: str, checkpoint: str,
-                            cfg: ModelConfig = DEFAULT_CONFIG, buckets: int = upsert.DEFAULT_BUCKETS) -> DataFrame:
+POSITION_KEYS = ["org", "season_cd", *rollups.ROLLABLE]
+
+
+def position_delta(replaced: DataFrame, replacing: DataFrame, cfg: ModelConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Signed finest-grain sums: replacing rows count +1, replaced rows -1."""
+
+    def signed(rows: DataFrame, sign: float) -> DataFrame:
+        r = rollups.current_rows(rows, cfg.max_markdowns)
+        cols = [F.lit(int(sign)).alias("items")]
+        for m, term in rollups.CURRENT_TERMS.items():
+            v = term()
+            cols += [
+                (F.coalesce(v, F.lit(0.0)) * sign).alias(f"{m}_v"),
+                F.when(v.isNotNull(), F.lit(int(sign))).otherwise(F.lit(0)).alias(f"{m}_n"),
+                F.when(v.isNotNull() & (v != 0), F.lit(int(sign))).otherwise(F.lit(0)).alias(f"{m}_nz"),
+            ]
+        return r.select(*POSITION_KEYS, *cols)
+
+    return signed(replacing, 1.0).unionByName(signed(replaced, -1.0))
+
+
+def _fold_state(rows: DataFrame) -> DataFrame:
+    measures = [c for c in rows.columns if c not in POSITION_KEYS]
+    return rows.groupBy(*POSITION_KEYS).agg(*[F.sum(c).alias(c) for c in measures]).where(F.col("items") > 0)
+
+
+def position_metrics(state: DataFrame) -> DataFrame:
+    """Current-position metrics of the 12 grouping sets from the finest-grain state."""
+    sums = {
+        m: F.when(F.sum(f"{m}_n") > 0, F.when(F.sum(f"{m}_nz") > 0, F.sum(f"{m}_v")).otherwise(F.lit(0.0)))
+        for m in rollups.CURRENT_TERMS
+    }
+    r = rollups.rollup_finest(state, ["org", "season_cd"], sums)
+    return rollups.current_metrics_labelled(rollups.current_ratios(r))
+
+
+def stream_current_position(spark: SparkSession, stream: DataFrame, table: str, state: str, metrics: str,
+                            checkpoint: str, cfg: ModelConfig = DEFAULT_CONFIG,
+                            buckets: int = upsert.DEFAULT_BUCKETS) -> DataFrame:
     def apply(batch: DataFrame, batch_id: int) -> None:
-        upsert.merge_latest(spark, table, batch, buckets)
-        latest = upsert.read_keyed(spark, table)
-        rollups.current_metrics(rollups.current_rows(latest, cfg.max_markdowns)).write.mode("overwrite").parquet(
-            metrics)
+        replaced, replacing = upsert.merge_latest(spark, table, batch, buckets, changes=True)
+        delta = position_delta(replaced, replacing, cfg)
+        merged = delta if not fs.exists(spark, state) else spark.read.parquet(state).unionByName(delta)
+        folded = _fold_state(merged).checkpoint()
+        folded.write.mode("overwrite").parquet(state)
+        position_metrics(spark.read.parquet(state)).write.mode("overwrite").parquet(metrics)
 
     _run(stream.writeStream.foreachBatch(apply), checkpoint)
     return spark.read.parquet(metrics)

@@ -201,3 +201,32 @@ def test_plan_outlook_covers_optimised_items(spark, small):
     assert out.agg(F.sum("items")).first()[0] == jobs.optimal_ladder(spark, small).count()
     bad = out.where(F.col("projected_sell_through") < F.col("current_sell_through") - 1e-9)
     assert bad.count() == 0
+
+
+def test_incremental_position_matches_batch(spark, small):
+    from shelfcut.streaming import history as sh
+
+    hist = jobs.common.history(spark, small)
+    src = tempfile.mkdtemp(prefix="position-src-")
+    base = tempfile.mkdtemp(prefix="position-out-")
+    dates = sorted(r[0] for r in hist.select("run_date").distinct().collect())
+    cuts = [dates[0], dates[len(dates) // 3], dates[2 * len(dates) // 3], None]
+    for i in range(3):
+        part = hist.where(F.col("run_date") >= cuts[i])
+        if cuts[i + 1] is not None:
+            part = part.where(F.col("run_date") < cuts[i + 1])
+        part.write.parquet(f"{src}/plan_history.parquet/part={i}")
+    got = sh.stream_current_position(spark, sh.history_stream(spark, src, max_files_per_trigger=1),
+                                     f"{base}/table", f"{base}/state", f"{base}/metrics", f"{base}/ck")
+    expected = jobs.current_metrics(spark, small)
+    keys = ["org", "season_cd", "h1", "h2", "h3", "h4", "plan_name", "store_grp"]
+    a = {tuple(r[k] for k in keys): r for r in got.collect()}
+    b = {tuple(r[k] for k in keys): r for r in expected.collect()}
+    assert a.keys() == b.keys()
+    for k, row in b.items():
+        for c in ("unit_onhand", "avg_cost", "avg_reg_price", "avg_otd", "current_disc", "sell_through",
+                  "std_dollars"):
+            x, y = a[k][c], row[c]
+            assert (x is None) == (y is None), (k, c)
+            if x is not None:
+                assert abs(x - y) <= 1e-6 * max(1.0, abs(y)), (k, c, x, y)
