@@ -58,7 +58,7 @@ def _list_to_matrix(arr: pa.Array, width: int, fill, dtype) -> np.ndarray:
 def _col(batch: pa.RecordBatch, name: str, dtype=np.float64, fill=np.nan) -> np.ndarray:
     a = batch.column(batch.schema.get_field_index(name))
     if a.null_count:
-        a = a.fill_null(pa.scalar(fill, type=a.type))
+        a = a.fill_null(pa.scalar(bool(fill) if pa.types.is_boolean(a.type) else fill, type=a.type))
     return a.to_numpy(zero_copy_only=False).astype(dtype)
 
 

@@ -94,7 +94,7 @@ def kernel_inputs(bounded_items: DataFrame, cfg: ModelConfig = DEFAULT_CONFIG, w
     extra += attributes or []
     return bounded_items.select(
         *KERNEL_ITEM_COLUMNS,
-        F.col("season_cd").isin(*cfg.basics).alias("is_basic"),
+        F.coalesce(F.col("season_cd").isin(*cfg.basics), F.lit(False)).alias("is_basic"),
         "md0", "lo", "hi",
         *[v.alias(k) for k, v in first_cut_range(cfg).items()],
         f["hr"].alias("hr"), f["lr"].alias("lr"), f["pp"].alias("pp"),
