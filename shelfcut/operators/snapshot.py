@@ -204,7 +204,7 @@ def valid_items(latest: DataFrame, cfg: ModelConfig = DEFAULT_CONFIG) -> DataFra
     )
 
 
-# DuckDB reference SQL over the raw tables (registered as views under their names).
+# The same results stated in DuckDB SQL over the raw tables (views named after them); the tests compare.
 
 ELIGIBLE_ROWS_SQL = """
 SELECT count(*) FILTER (WHERE md_count < 6) AS eligible_rows,
