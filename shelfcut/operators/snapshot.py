@@ -241,3 +241,24 @@ SELECT replace(key, ',', '-') AS key, run_date, loaded_at, replace(org, ',', '-'
   sign_factor, circular, wow_decline
 FROM plan_history
 """
+
+NEWEST_SNAPSHOT_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY key ORDER BY run_date DESC, loaded_at DESC) AS rn
+  FROM plan_history)
+WHERE rn = 1
+"""
+
+NORMALIZED_ITEMS_SQL = f"""
+WITH l AS ({NEWEST_SNAPSHOT_SQL})
+SELECT key, run_date, upper(org) AS org, md_count, reg_price, disc,
+       coalesce(cost, reg_price * 0.25) AS cost, coalesce(initial_buy, 0.0) AS initial_buy, on_hand
+FROM l WHERE md_count <= 5
+"""
+
+MERGED_ITEMS_SQL = f"""
+WITH l AS ({NEWEST_SNAPSHOT_SQL}),
+s AS (SELECT key, min(run_date) AS first_run_date, count(DISTINCT run_date) AS snapshots
+      FROM plan_history GROUP BY key)
+SELECT l.*, s.first_run_date, s.snapshots FROM l JOIN s USING (key)
+"""

@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from shelfcut.operators import dimensions, profiling, snapshot
+from shelfcut.operators import dimensions, profiling, rollups, snapshot
 from shelfcut.plans import jobs
 
 ORACLES = {
@@ -20,6 +20,17 @@ ORACLES = {
                               ["level", "code", "class_code"]),
     "round_measures": (profiling.ROUNDED_MEASURES_SQL, jobs.round_measures, None),
     "scrub_delimiters": (snapshot.SCRUBBED_HISTORY_SQL, jobs.scrub_delimiters, None),
+    "latest_snapshot": (snapshot.NEWEST_SNAPSHOT_SQL, jobs.latest_snapshot, ["key"]),
+    "normalize_items": (snapshot.NORMALIZED_ITEMS_SQL, jobs.normalize_items, ["key"]),
+    "snapshot_upsert": (snapshot.MERGED_ITEMS_SQL, jobs.snapshot_upsert, ["key"]),
+    "current_metrics": (rollups.CURRENT_POSITION_SQL, jobs.current_metrics, rollups.ROLLABLE),
+    "hierarchy_rollup": (rollups.STOCK_ROLLUP_SQL, jobs.hierarchy_rollup, rollups.ROLLABLE),
+    "class_descriptions": (dimensions.CLASS_DESCRIPTIONS_SQL, jobs.class_descriptions, ["org", "h1", "h2", "h3", "h4"]),
+    "hierarchy_dimensions": (dimensions.LEVEL_DESCRIPTIONS_SQL, jobs.hierarchy_dimensions,
+                             ["org", "level", "h1", "h2", "h3"]),
+    "sellthrough_trend": (profiling.SELLTHROUGH_TREND_SQL, jobs.sellthrough_trend, ["org", "h2", "run_date"]),
+    "top_exposure_items": (profiling.TOP_EXPOSURE_SQL, jobs.top_exposure_items, ["org", "rank"]),
+    "changed_items": (profiling.CHANGED_ITEMS_SQL, jobs.changed_items, ["key"]),
 }
 
 
@@ -48,14 +59,42 @@ def comparable(rows, cols):
     return sorted((tuple(normal(r[c]) for c in cols) for r in rows), key=repr)
 
 
+def close(a, b):
+    if isinstance(a, float) and isinstance(b, (float, int)) or isinstance(b, float) and isinstance(a, int):
+        return abs(a - b) <= 1e-9 * max(1.0, abs(a), abs(b))
+    return a == b
+
+
+def keyed(rows, keys, cols):
+    out = {}
+    for r in rows:
+        k = tuple(normal(r[c]) for c in keys)
+        assert k not in out, k
+        out[k] = tuple(normal(r[c]) if not isinstance(r[c], float) else r[c] for c in cols)
+    return out
+
+
 @pytest.mark.parametrize("name", sorted(ORACLES))
 def test_matches_duckdb(spark, medium, name):
-    sql, job, _ = ORACLES[name]
+    sql, job, keys = ORACLES[name]
     expected = duck(medium, sql)
     got = job(spark, medium)
     cols = [c for c in got.columns if c not in ("loaded_at",)]
     exp_rows = [dict(zip(expected.columns, t)) for t in expected.itertuples(index=False)]
-    assert comparable(got.collect(), cols) == comparable(exp_rows, cols)
+    if not keys:
+        assert comparable(got.collect(), cols) == comparable(exp_rows, cols)
+        return
+    keys = ["org", "season_cd", *keys] if keys is rollups.ROLLABLE else keys
+    a, b = keyed(got.collect(), keys, cols), keyed(exp_rows, keys, cols)
+    assert a.keys() == b.keys()
+    for k in a:
+        for x, y, c in zip(a[k], b[k], cols):
+            x, y = normal(x) if not isinstance(x, float) else x, normal(y) if not isinstance(y, float) else y
+            if isinstance(x, float) and math.isnan(x):
+                x = None
+            if isinstance(y, float) and math.isnan(y):
+                y = None
+            assert close(x, y), (k, c, x, y)
 
 
 def test_latest_snapshot_laws(spark, medium):
