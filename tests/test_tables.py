@@ -269,3 +269,26 @@ def test_incremental_position_matches_batch(spark, small):
             assert (x is None) == (y is None), (k, c)
             if x is not None:
                 assert abs(x - y) <= 1e-6 * max(1.0, abs(y)), (k, c, x, y)
+
+
+@pytest.fixture(scope="session")
+def odd(data_root):
+    # The odd tables sit beside the scale folders: nulls, repeated rows and repeated keys.
+    path = os.path.join(os.path.dirname(data_root.rstrip("/")), "odd")
+    if not os.path.isdir(path):
+        path = os.path.join(data_root, "odd")
+    if not os.path.isdir(path):
+        pytest.skip("no odd tables next to the test data")
+    return path
+
+
+@pytest.mark.parametrize("name", ["item_rejects", "optimal_ladder", "scenario_completion", "current_report",
+                                  "markdown_report", "promo_load", "changed_items"])
+def test_odd_rows_do_not_break_jobs(spark, odd, name):
+    assert getattr(jobs, name)(spark, odd).count() >= 0
+
+
+def test_odd_rows_keep_nineteen_slots(spark, odd):
+    w = jobs.scenario_completion(spark, odd)
+    assert w.groupBy("key").count().where("count != 19").count() == 0
+    assert w.select("key").distinct().count() == jobs.optimal_ladder(spark, odd).count()
