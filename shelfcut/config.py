@@ -44,8 +44,8 @@ class ModelConfig:
     floor_opening_stock: bool = False
     # Target number of candidate ladders scored together in one NumPy pass.
     candidates_per_chunk: int = 400_000
-    # Items per scoring task; bounds the work of one task.
-    items_per_task: int = 2_000
+    # Work batches optimised together in one Spark job of the nightly run.
+    batches_per_job: int = 64
     extra: dict = field(default_factory=dict)
 
 

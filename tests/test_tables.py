@@ -292,3 +292,21 @@ def test_odd_rows_keep_nineteen_slots(spark, odd):
     w = jobs.scenario_completion(spark, odd)
     assert w.groupBy("key").count().where("count != 19").count() == 0
     assert w.select("key").distinct().count() == jobs.optimal_ladder(spark, odd).count()
+
+
+def test_nightly_run_resumes_without_duplicates(spark, small):
+    from dataclasses import replace
+
+    from shelfcut.config import DEFAULT_CONFIG
+    from shelfcut.plans import nightly
+    from shelfcut.session import stage_path
+
+    cfg = replace(DEFAULT_CONFIG, tiers=(("a", -2147483648, 3, 100), ("b", 4, 4, 50), ("c", 5, 5, 20)),
+                  batches_per_job=2)
+    first = {r.feed: r.rows for r in nightly.nightly_run(spark, small, cfg).collect()}
+    second = {r.feed: r.rows for r in nightly.nightly_run(spark, small, cfg).collect()}
+    assert first == second
+    run_date = str(jobs.common.history(spark, small).agg(F.max("run_date")).first()[0])
+    projected = spark.read.parquet(stage_path(spark, "nightly", run_date, "projection"))
+    assert projected.groupBy("key", "ladder").count().where("count > 1").count() == 0
+    assert projected.select("key").distinct().count() == jobs.optimal_ladder(spark, small).count()
