@@ -20,7 +20,7 @@ from shelfcut.operators.profiling import one_row_per_key_date
 
 def refit_elasticity(history: DataFrame, latest: DataFrame, prior_weight: float = 20.0) -> DataFrame:
     """Per class: observations, fitted elasticity, current mean input and the blended value."""
-    rows = one_row_per_key_date(history.repartition("key")).where(
+    rows = one_row_per_key_date(history).where(
         F.col("on_hand").isNotNull() & F.col("disc").isNotNull() & (F.col("disc") < 1)
     )
     w = Window.partitionBy("key").orderBy("run_date")

@@ -32,3 +32,8 @@ def test_rollup_is_one_expand(spark, small):
 def test_top_exposure_limits_each_chain_before_the_shuffle(spark, small):
     text = plan_text(jobs.top_exposure_items(spark, small))
     assert "WindowGroupLimit" in text
+
+
+def test_changed_items_limits_rows_per_key_date_before_the_shuffle(spark, small):
+    text = plan_text(jobs.changed_items(spark, small))
+    assert "WindowGroupLimit" in text
