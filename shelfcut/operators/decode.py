@@ -41,3 +41,36 @@ def decode_curves(latest: DataFrame) -> DataFrame:
         .select("key", "curve", F.explode("entries").alias("e"))
         .select("key", "curve", F.col("e.k").alias("k"), F.col("e.v").alias("v"))
     )
+
+
+# The same results stated in DuckDB SQL over the raw tables (views named after them); the tests compare.
+
+_NEWEST_SQL = """
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY key ORDER BY run_date DESC, loaded_at DESC) AS rn
+    FROM plan_history)
+  WHERE rn = 1"""
+
+CALENDAR_WEEKS_SQL = f"""
+WITH l AS ({_NEWEST_SQL}),
+t AS (
+  SELECT key, md_count,
+    list_transform(string_split(md_week, 'M')[2:],
+                   lambda x: CASE WHEN regexp_matches(right(x, 2), '^[0-9]+$') THEN CAST(right(x, 2) AS INTEGER) END) AS weeks
+  FROM l WHERE md_count BETWEEN 1 AND 5 AND md_week IS NOT NULL)
+SELECT key, md_count, weeks[1:md_count] AS md_weeks, coalesce(weeks[md_count + 1], 1000) AS out_week
+FROM t
+WHERE len(weeks) >= md_count AND list_count(weeks[1:md_count + 1]) = len(weeks[1:md_count + 1])
+"""
+
+DEPTH_FACTORS_SQL = f"""
+WITH l AS ({_NEWEST_SQL}),
+t AS (
+  SELECT key,
+    list_transform(CASE WHEN high_disc_fact IS NULL THEN [] ELSE string_split(high_disc_fact, 'hd')[2:17] END,
+                   lambda x: TRY_CAST(right(x, 4) AS DOUBLE)) AS f
+  FROM l),
+ok AS (SELECT key, f FROM t WHERE list_count(f) = len(f))
+SELECT key, CAST(10 + 5 * i AS INTEGER) AS cut, coalesce(f[i], 1.0) AS factor
+FROM ok, range(1, 17) r(i)
+"""

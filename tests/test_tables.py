@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from shelfcut.operators import dimensions, profiling, rollups, snapshot
+from shelfcut.operators import decode, dimensions, profiling, rollups, snapshot
 from shelfcut.plans import jobs
 
 ORACLES = {
@@ -31,6 +31,8 @@ ORACLES = {
     "sellthrough_trend": (profiling.SELLTHROUGH_TREND_SQL, jobs.sellthrough_trend, ["org", "h2", "run_date"]),
     "top_exposure_items": (profiling.TOP_EXPOSURE_SQL, jobs.top_exposure_items, ["org", "rank"]),
     "changed_items": (profiling.CHANGED_ITEMS_SQL, jobs.changed_items, ["key"]),
+    "decode_calendar": (decode.CALENDAR_WEEKS_SQL, jobs.decode_calendar, ["key"]),
+    "decode_depth_factors": (decode.DEPTH_FACTORS_SQL, jobs.decode_depth_factors, ["key", "cut"]),
 }
 
 
@@ -43,6 +45,10 @@ def duck(tables_dir, sql):
 
 
 def normal(v):
+    if hasattr(v, "tolist") and not isinstance(v, (int, float)):
+        v = v.tolist()
+    if isinstance(v, list):
+        return tuple(normal(x) for x in v)
     if v is None or (not isinstance(v, (list, tuple, str)) and pd.isna(v)):
         return None
     if isinstance(v, float):
