@@ -74,3 +74,30 @@ ok AS (SELECT key, f FROM t WHERE list_count(f) = len(f))
 SELECT key, CAST(10 + 5 * i AS INTEGER) AS cut, coalesce(f[i], 1.0) AS factor
 FROM ok, range(1, 17) r(i)
 """
+
+_CURVE_SOURCES_SQL = " UNION ALL ".join(
+    f"SELECT key, '{name}' AS curve, {column} AS s, '{marker}' AS m, '{sep}' AS sep, '{kind}' AS kind FROM l"
+    for name, (column, marker, sep, kind, _) in packed.CURVES.items()
+)
+
+CURVE_ENTRIES_SQL = f"""
+WITH l AS ({_NEWEST_SQL}),
+c AS ({_CURVE_SOURCES_SQL}),
+t AS (
+  SELECT key, curve, kind, sep, string_split(coalesce(s, ''), m)[2:] AS toks FROM c),
+e AS (
+  SELECT key, curve, kind, u.tok AS tok, u.pos AS pos,
+         split_part(u.tok, sep, 1) AS k_text,
+         CASE WHEN len(string_split(u.tok, sep)) >= 2 THEN string_split(u.tok, sep)[2] END AS v_text
+  FROM t, unnest(list_transform(toks, lambda x, i: {{'tok': x, 'pos': i}})) AS w(u)),
+p AS (
+  SELECT key, curve, pos,
+    CASE WHEN kind = 'int' THEN
+           CASE WHEN regexp_matches(k_text, '^\\s*[+-]?[0-9]+\\s*$') THEN TRY_CAST(trim(k_text) AS INTEGER) END
+         ELSE TRY_CAST(round(TRY_CAST(k_text AS DOUBLE) * 10) AS INTEGER) END AS k,
+    TRY_CAST(v_text AS DOUBLE) AS v
+  FROM e),
+bad AS (SELECT DISTINCT key, curve FROM p WHERE k IS NULL OR v IS NULL),
+good AS (SELECT * FROM p ANTI JOIN bad USING (key, curve))
+SELECT key, curve, k, arg_max(v, pos) AS v FROM good GROUP BY key, curve, k
+"""

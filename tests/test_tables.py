@@ -33,6 +33,7 @@ ORACLES = {
     "changed_items": (profiling.CHANGED_ITEMS_SQL, jobs.changed_items, ["key"]),
     "decode_calendar": (decode.CALENDAR_WEEKS_SQL, jobs.decode_calendar, ["key"]),
     "decode_depth_factors": (decode.DEPTH_FACTORS_SQL, jobs.decode_depth_factors, ["key", "cut"]),
+    "decode_curves": (decode.CURVE_ENTRIES_SQL, jobs.decode_curves, ["key", "curve", "k"]),
 }
 
 
