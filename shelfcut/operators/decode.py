@@ -80,8 +80,7 @@ _CURVE_SOURCES_SQL = " UNION ALL ".join(
     for name, (column, marker, sep, kind, _) in packed.CURVES.items()
 )
 
-CURVE_ENTRIES_SQL = f"""
-WITH l AS ({_NEWEST_SQL}),
+_CURVE_TOKENS_SQL = f"""
 c AS ({_CURVE_SOURCES_SQL}),
 t AS (
   SELECT key, curve, kind, sep, string_split(coalesce(s, ''), m)[2:] AS toks FROM c),
@@ -97,7 +96,43 @@ p AS (
          ELSE TRY_CAST(round(TRY_CAST(k_text AS DOUBLE) * 10) AS INTEGER) END AS k,
     TRY_CAST(v_text AS DOUBLE) AS v
   FROM e),
-bad AS (SELECT DISTINCT key, curve FROM p WHERE k IS NULL OR v IS NULL),
+bad AS (SELECT DISTINCT key, curve FROM p WHERE k IS NULL OR v IS NULL)"""
+
+CURVE_ENTRIES_SQL = f"""
+WITH l AS ({_NEWEST_SQL}),
+{_CURVE_TOKENS_SQL},
 good AS (SELECT * FROM p ANTI JOIN bad USING (key, curve))
 SELECT key, curve, k, arg_max(v, pos) AS v FROM good GROUP BY key, curve, k
 """
+
+_NUMBERS_NULL_SQL = " OR ".join(f"{c} IS NULL" for c in (
+    "reg_price", "disc", "on_hand", "predicted_sale", "initial_pe", "seasonality", "ptd_ratio", "sub", "sal_value"))
+
+REJECT_REASONS_SQL = f"""
+WITH l AS ({_NEWEST_SQL}),
+{_CURVE_TOKENS_SQL},
+zero_lift AS (SELECT DISTINCT key FROM p WHERE curve = 'lift' AND v = 0),
+hd AS (
+  SELECT key,
+    list_transform(CASE WHEN high_disc_fact IS NULL THEN [] ELSE string_split(high_disc_fact, 'hd')[2:17] END,
+                   lambda x: TRY_CAST(right(x, 4) AS DOUBLE)) AS f
+  FROM l),
+cal AS (
+  SELECT key,
+    list_transform(CASE WHEN md_week IS NULL THEN [] ELSE string_split(md_week, 'M')[2:] END,
+                   lambda x: CASE WHEN regexp_matches(right(x, 2), '^[0-9]+$') THEN CAST(right(x, 2) AS INTEGER) END) AS w
+  FROM l),
+r AS (
+  SELECT l.key, l.run_date, CASE
+    WHEN md_count IS NULL OR md_count < 1 OR md_count > 5 THEN 'md_count'
+    WHEN {_NUMBERS_NULL_SQL} THEN 'null_number'
+    WHEN disc < 0 OR disc >= 1 THEN 'disc'
+    WHEN md_week IS NULL OR len(w) < md_count + 1 OR list_count(w[1:md_count + 1]) < md_count + 1
+         OR len(list_filter(range(2, md_count + 1), lambda i: w[i] <= w[i - 1])) > 0
+         OR w[md_count + 1] < w[md_count] THEN 'calendar'
+    WHEN l.key IN (SELECT key FROM bad) OR l.key IN (SELECT key FROM zero_lift)
+         OR list_count(hd.f) < len(hd.f) THEN 'curve'
+    WHEN 5 * ceil(round(100 * disc, 6) / 5) > 90 THEN 'no_ladder' END AS reason
+  FROM l JOIN cal USING (key) JOIN hd USING (key))
+SELECT key, run_date, reason FROM r WHERE reason IS NOT NULL
+"""

@@ -34,6 +34,7 @@ ORACLES = {
     "decode_calendar": (decode.CALENDAR_WEEKS_SQL, jobs.decode_calendar, ["key"]),
     "decode_depth_factors": (decode.DEPTH_FACTORS_SQL, jobs.decode_depth_factors, ["key", "cut"]),
     "decode_curves": (decode.CURVE_ENTRIES_SQL, jobs.decode_curves, ["key", "curve", "k"]),
+    "item_rejects": (decode.REJECT_REASONS_SQL, jobs.item_rejects, ["key"]),
 }
 
 
