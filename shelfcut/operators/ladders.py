@@ -175,3 +175,87 @@ def candidate_volume(counts: DataFrame) -> DataFrame:
         F.sum("ladders").cast("bigint").alias("ladders"),
         F.sum("legit_ladders").cast("bigint").alias("legit_ladders"),
     )
+
+
+# The same results stated in DuckDB SQL over the raw tables (views named after them); the tests compare.
+
+
+def _with_valid_items_sql() -> str:
+    from shelfcut.operators.decode import REJECT_REASONS_SQL, _NEWEST_SQL
+
+    return f"""
+l AS ({_NEWEST_SQL}),
+rej AS ({REJECT_REASONS_SQL}),
+v AS (
+  SELECT l.*, CAST(5 * ceil(round(100 * disc, 6) / 5) AS INTEGER) AS md0,
+         coalesce(o.rule_set, 'default') AS rule_set
+  FROM l ANTI JOIN rej USING (key)
+  LEFT JOIN org_rules o ON upper(l.org) = o.org),
+b AS (
+  SELECT *, greatest(md0, 20) AS base,
+    coalesce(egp_flag = 1, false) AND coalesce(clearance_flag_final = 0, false) AS egp,
+    coalesce(egp_flag = 0, false) AND coalesce(clearance_flag_final = 0, false) AS plain,
+    CASE WHEN md0 <= 25 THEN 40 WHEN md0 <= 70 THEN md0 + 10 WHEN md0 <= 85 THEN md0 + 5 ELSE 90 END AS taper
+  FROM v),
+g AS (
+  SELECT *,
+    CAST(CASE
+      WHEN rule_set = 'comp1' AND egp THEN greatest(md0, 10)
+      WHEN rule_set = 'comp2' AND egp THEN 15
+      WHEN rule_set = 'comp2' AND plain THEN CASE WHEN md0 <= 25 THEN 20 ELSE 30 END
+      ELSE base END AS INTEGER) AS lo,
+    CAST(CASE
+      WHEN rule_set = 'comp1' AND egp THEN
+        CASE WHEN md0 = 0 THEN 25 WHEN md0 = 5 THEN 30 WHEN md0 <= 65 THEN md0 + 25 WHEN md0 = 70 THEN 90
+             WHEN md0 <= 85 THEN md0 + 5 ELSE 90 END
+      WHEN rule_set = 'comp1' THEN taper
+      WHEN rule_set = 'comp2' AND egp THEN base + 20
+      WHEN rule_set = 'comp2' AND plain THEN
+        CASE WHEN md0 <= 25 THEN 40 WHEN md0 <= 40 THEN 50 WHEN md0 = 45 THEN 55 ELSE 60 END
+      WHEN rule_set = 'comp2' THEN taper
+      ELSE base + 20 END AS INTEGER) AS hi
+  FROM b)"""
+
+
+GUIDELINE_BOUNDS_SQL = f"""
+WITH {_with_valid_items_sql()}
+SELECT key, rule_set, md0, lo, hi FROM g
+"""
+
+_LADDER_COUNTS_BODY_SQL = f"""
+WITH RECURSIVE {_with_valid_items_sql()},
+dim(n, first, last) AS (
+  SELECT 1, c, c FROM range(10, 95, 5) t(c)
+  UNION ALL
+  SELECT n + 1, first,
+         unnest(range(last, CASE WHEN last <= 40 THEN last + 30 WHEN last <= 50 THEN last + 25
+                                 WHEN last <= 60 THEN last + 20 WHEN last <= 75 THEN last + 15 ELSE 90 END + 1, 5))
+  FROM dim WHERE n < 5),
+dc AS (SELECT n, first, count(*) AS ladders FROM dim GROUP BY n, first),
+counts AS (
+  SELECT g.key, g.md_count,
+         sum(dc.ladders) AS ladders,
+         sum(CASE WHEN dc.first BETWEEN g.lo AND g.hi THEN dc.ladders ELSE 0 END) AS legit_ladders
+  FROM g JOIN dc ON dc.n = g.md_count
+   AND dc.first BETWEEN greatest(g.lo - 15, 10) AND least(g.hi + 15, 90)
+   AND NOT (coalesce(g.clearance_flag_final = 1, false) AND g.md0 <= 70 AND dc.first = g.md0 + 5)
+  GROUP BY g.key, g.md_count)"""
+
+LADDER_COUNTS_SQL = _LADDER_COUNTS_BODY_SQL + "\nSELECT key, md_count, ladders, legit_ladders FROM counts\n"
+
+CANDIDATE_VOLUME_SQL = _LADDER_COUNTS_BODY_SQL + """
+SELECT md_count, count(*) AS items, sum(ladders) AS ladders, sum(legit_ladders) AS legit_ladders
+FROM counts GROUP BY md_count
+"""
+
+SELLING_WEEKS_SQL = f"""
+WITH {_with_valid_items_sql()},
+w AS (
+  SELECT unnest(range(CAST(right(string_split(md_week, 'M')[2], 2) AS INTEGER),
+                      CAST(right(string_split(md_week, 'M')[md_count + 2], 2) AS INTEGER) + 1)) AS week
+  FROM g)
+SELECT CAST(week AS INTEGER) AS week,
+       CAST(CASE WHEN week <= 52 THEN 201600 + week ELSE 201700 + week - 52 END AS INTEGER) AS fiscal_week,
+       count(*) AS items
+FROM w GROUP BY week
+"""

@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from shelfcut.operators import decode, dimensions, profiling, rollups, snapshot
+from shelfcut.operators import decode, dimensions, ladders, profiling, rollups, snapshot
 from shelfcut.plans import jobs
 
 ORACLES = {
@@ -35,6 +35,10 @@ ORACLES = {
     "decode_depth_factors": (decode.DEPTH_FACTORS_SQL, jobs.decode_depth_factors, ["key", "cut"]),
     "decode_curves": (decode.CURVE_ENTRIES_SQL, jobs.decode_curves, ["key", "curve", "k"]),
     "item_rejects": (decode.REJECT_REASONS_SQL, jobs.item_rejects, ["key"]),
+    "guideline_bounds": (ladders.GUIDELINE_BOUNDS_SQL, jobs.guideline_bounds, ["key"]),
+    "ladder_counts": (ladders.LADDER_COUNTS_SQL, jobs.ladder_counts, ["key"]),
+    "candidate_volume": (ladders.CANDIDATE_VOLUME_SQL, jobs.candidate_volume, ["md_count"]),
+    "fiscal_weeks": (ladders.SELLING_WEEKS_SQL, jobs.fiscal_weeks, ["week"]),
 }
 
 
