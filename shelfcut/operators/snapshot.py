@@ -262,3 +262,5 @@ s AS (SELECT key, min(run_date) AS first_run_date, count(DISTINCT run_date) AS s
       FROM plan_history GROUP BY key)
 SELECT l.*, s.first_run_date, s.snapshots FROM l JOIN s USING (key)
 """
+
+SCRUBBED_NEWEST_SQL = SCRUBBED_HISTORY_SQL.replace("FROM plan_history", f"FROM ({NEWEST_SNAPSHOT_SQL})")

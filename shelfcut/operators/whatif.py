@@ -89,3 +89,28 @@ def impute_scenarios(grid: DataFrame, matched: DataFrame, figures: list[str]) ->
 def explode_weeks(whatif: DataFrame, ids: list[str]) -> DataFrame:
     """One row per filled slot and week."""
     return whatif.select(*ids, F.inline("weeks"))
+
+
+# The same results stated in DuckDB SQL over the raw tables (views named after them); the tests compare.
+
+
+def _scenario_grid_sql() -> str:
+    from shelfcut.operators.ladders import _with_valid_items_sql
+
+    return f"""
+WITH {_with_valid_items_sql()},
+s AS (
+  SELECT 0 AS scenario, 0 AS depth
+  UNION ALL
+  SELECT a.s, b.d FROM range(1, 4) a(s), (VALUES (-15), (-10), (-5), (5), (10), (15)) b(d))
+SELECT key, CAST(scenario AS INTEGER) AS scenario, CAST(depth AS INTEGER) AS depth,
+  CASE WHEN scenario = 0 THEN 'optimal' ELSE 'custom' END AS scenario_type,
+  CASE WHEN depth = 0 THEN 'Optimal' ELSE 'Scenario ' || scenario || '[' || depth || '%]' END AS scenario_id,
+  CAST(CASE WHEN scenario = 0 THEN 0 ELSE (scenario - 1) * 6
+       + CASE depth WHEN -15 THEN 1 WHEN -10 THEN 2 WHEN -5 THEN 3 WHEN 5 THEN 4 WHEN 10 THEN 5 ELSE 6 END END
+       AS INTEGER) AS slot
+FROM g, s
+"""
+
+
+SCENARIO_GRID_SQL = _scenario_grid_sql()

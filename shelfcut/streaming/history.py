@@ -135,3 +135,11 @@ def stream_current_position(spark: SparkSession, stream: DataFrame, table: str,
 
     _run(stream.writeStream.foreachBatch(apply), checkpoint)
     return spark.read.parquet(metrics)
+
+
+# The same results stated in DuckDB SQL over the raw tables (views named after them); the tests compare.
+
+RUN_DATE_COUNTS_SQL = """
+SELECT run_date, count(*) AS rows, count(*) FILTER (WHERE md_count < 6) AS eligible_rows
+FROM plan_history GROUP BY run_date
+"""

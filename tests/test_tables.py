@@ -9,7 +9,8 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from shelfcut.operators import decode, dimensions, ladders, profiling, rollups, snapshot
+from shelfcut.operators import batches, decode, dimensions, ladders, profiling, rollups, snapshot, whatif
+from shelfcut.streaming import history as streaming
 from shelfcut.plans import jobs
 
 ORACLES = {
@@ -39,6 +40,13 @@ ORACLES = {
     "ladder_counts": (ladders.LADDER_COUNTS_SQL, jobs.ladder_counts, ["key"]),
     "candidate_volume": (ladders.CANDIDATE_VOLUME_SQL, jobs.candidate_volume, ["md_count"]),
     "fiscal_weeks": (ladders.SELLING_WEEKS_SQL, jobs.fiscal_weeks, ["week"]),
+    "work_batches": (batches.WORK_BATCHES_SQL, jobs.work_batches, ["key"]),
+    "scenario_grid": (whatif.SCENARIO_GRID_SQL, jobs.scenario_grid, ["key", "scenario", "depth"]),
+    "plan_cadence": (dimensions.PLAN_CADENCE_SQL, jobs.plan_cadence, ["plan_name"]),
+    "snapshot_export": (snapshot.SCRUBBED_NEWEST_SQL, jobs.snapshot_export, ["key"]),
+    "stream_latest_snapshot": (snapshot.NEWEST_SNAPSHOT_SQL, jobs.stream_latest_snapshot, ["key"]),
+    "stream_run_gate": (streaming.RUN_DATE_COUNTS_SQL, jobs.stream_run_gate, ["run_date"]),
+    "stream_current_position": (rollups.CURRENT_POSITION_SQL, jobs.stream_current_position, rollups.ROLLABLE),
 }
 
 
