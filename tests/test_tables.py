@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from shelfcut.operators import batches, decode, dimensions, ladders, profiling, rollups, snapshot, whatif
+from shelfcut.operators import batches, decode, dimensions, ladders, profiling, reports, rollups, snapshot, whatif
 from shelfcut.streaming import history as streaming
 from shelfcut.plans import jobs
 
@@ -47,13 +47,16 @@ ORACLES = {
     "stream_latest_snapshot": (snapshot.NEWEST_SNAPSHOT_SQL, jobs.stream_latest_snapshot, ["key"]),
     "stream_run_gate": (streaming.RUN_DATE_COUNTS_SQL, jobs.stream_run_gate, ["run_date"]),
     "stream_current_position": (rollups.CURRENT_POSITION_SQL, jobs.stream_current_position, rollups.ROLLABLE),
+    "hierarchy_labels": (dimensions.HIERARCHY_LABELS_SQL, jobs.hierarchy_labels, ["org", "h1", "h2", "h3", "h4"]),
+    "pad_missing_orgs": (reports.MISSING_STYLE_PADDING_SQL, jobs.pad_missing_orgs, None),
+    "promo_load": (profiling.PROMO_LOAD_SQL, jobs.promo_load, ["org", "week"]),
 }
 
 
 def duck(tables_dir, sql):
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for name in ("plan_history", "org_rules"):
+    for name in ("plan_history", "org_rules", "pad_current"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{tables_dir}/{name}.parquet')")
     return con.execute(sql).fetchdf()
 
