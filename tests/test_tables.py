@@ -50,6 +50,8 @@ ORACLES = {
     "hierarchy_labels": (dimensions.HIERARCHY_LABELS_SQL, jobs.hierarchy_labels, ["org", "h1", "h2", "h3", "h4"]),
     "pad_missing_orgs": (reports.MISSING_STYLE_PADDING_SQL, jobs.pad_missing_orgs, None),
     "promo_load": (profiling.PROMO_LOAD_SQL, jobs.promo_load, ["org", "week"]),
+    "current_report": (reports.CURRENT_REPORT_SQL, jobs.current_report,
+                       ["org", "business", "division", "line_cat", "cls_subcat", "season", "store_grp", "plan_id"]),
 }
 
 
