@@ -335,3 +335,13 @@ def test_nightly_run_resumes_without_duplicates(spark, small):
     projected = spark.read.parquet(stage_path(spark, "nightly", run_date, "projection"))
     assert projected.groupBy("key", "ladder").count().where("count > 1").count() == 0
     assert projected.select("key").distinct().count() == jobs.optimal_ladder(spark, small).count()
+
+
+def test_work_batches_are_addressable_partitions(spark, small):
+    from shelfcut.session import stage_path
+
+    batches = jobs.work_batches(spark, small)
+    path = stage_path(spark, "work_batches")
+    one = batches.select("tier", "batch").distinct().orderBy("tier", "batch").first()
+    part = spark.read.parquet(f"{path}/tier={one.tier}/batch={one.batch}")
+    assert part.count() == batches.where((F.col("tier") == one.tier) & (F.col("batch") == one.batch)).count()
