@@ -94,3 +94,15 @@ def test_scrub_keeps_everything_but_commas(spark):
     df = history(spark, [dict(key="a", h1_desc="Tops, Knits", org=" solano ")])
     r = snapshot.scrub_delimiters(df).first()
     assert r.h1_desc == "Tops- Knits" and r.org == " solano "
+
+
+def test_every_missing_style_is_padded(spark):
+    from shelfcut.operators import reports
+
+    # Made-up chains: only an unknown chain has rows, so both styles are absent.
+    latest = history(spark, [dict(key="a", org="MERIDIAN"), dict(key="b", org="solano", md_count=7)])
+    pads = spark.createDataFrame([("SOLANO", "ALL"), ("KITEWAY", "ALL"), ("OTHER", "ALL")], "a string, business string")
+    got = sorted(r.a for r in reports.pad_missing_orgs(latest, pads).collect())
+    assert got == ["KITEWAY", "SOLANO"]
+    present = history(spark, [dict(key="a", org=" kiteway"), dict(key="b", org="kiteway")])
+    assert sorted(r.a for r in reports.pad_missing_orgs(present, pads).collect()) == ["SOLANO"]
