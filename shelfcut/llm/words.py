@@ -16,8 +16,8 @@ import pyarrow.compute as pc
 
 CHUNK_BYTES = 4 << 20
 
-_IS_SPACE = np.zeros(256, dtype=bool)
-_IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
+IS_SPACE = np.zeros(256, dtype=bool)
+IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
 
@@ -62,6 +62,7 @@ class Words:
     starts: np.ndarray
     ends: np.ndarray
     first: np.ndarray  # words of text i are first[i] .. first[i + 1]
+    offsets: np.ndarray  # and its bytes offsets[i] .. offsets[i + 1]
 
     @property
     def counts(self) -> np.ndarray:
@@ -99,7 +100,7 @@ def split_words(texts: pa.Array, lower: bool = False) -> Words:
     if lower:
         data = _LOWER[data]
     inside = np.zeros(len(data) + 1, dtype=bool)
-    inside[:-1] = ~_IS_SPACE[data]
+    inside[:-1] = ~IS_SPACE[data]
     before = np.empty_like(inside)
     before[0] = False
     before[1:] = inside[:-1]
@@ -108,7 +109,7 @@ def split_words(texts: pa.Array, lower: bool = False) -> Words:
     opens[edges] = inside[edges]
     closes[edges] = before[edges]
     starts, ends = np.flatnonzero(opens), np.flatnonzero(closes)
-    return Words(data, starts, ends, np.searchsorted(starts, offsets))
+    return Words(data, starts, ends, np.searchsorted(starts, offsets), offsets)
 
 
 def runs(hashes: np.ndarray, length: int) -> np.ndarray:
