@@ -1,8 +1,8 @@
 """Benchmark passages inside training texts, found by winnowing.
 
-Of every 13 consecutive words each side keeps the smallest hash of 5 words.  Equal
-windows keep the same one, so a shared window always shares a fingerprint, and only a
-fraction of all positions has to be joined.  Texts with a shared fingerprint are then
+Each side keeps the smallest of every 4 consecutive hashes of 8 words.  That takes 11
+words, so texts that share 13 always share a fingerprint, and only a fraction of all
+positions has to be joined.  Texts with a shared fingerprint are then
 compared window by window, which marks every word inside a benchmark passage.
 
 Everything runs as Spark expressions.
@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from shelfcut.llm.rows import carried
 
 WINDOW = 13
-GRAM = 5
 #: Benchmark rows (fingerprints or windows) or text keys that may be broadcast (16-32 MB); more are joined by a shuffle.
 BROADCAST_ROWS = 1_000_000
 
@@ -31,11 +30,26 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def words_of(text: Column) -> Column:
-    """Words of a text with A-Z in lower case; other letters stay as they are."""
+def pieces_of(text: Column) -> Column:
+    """Words of a text with A-Z in lower case, and perhaps an empty string at either end."""
     plain = F.octet_length(text) == F.char_length(text)
     lower = F.when(plain, F.lower(text)).otherwise(F.translate(text, _UPPER, _UPPER.lower()))
-    return F.filter(F.split(F.coalesce(lower, F.lit("")), _GAPS), lambda word: word != "")
+    return F.split(F.coalesce(lower, F.lit("")), _GAPS)
+
+
+def words_of(text: Column) -> Column:
+    """Words of a text with A-Z in lower case; other letters stay as they are."""
+    return F.filter(pieces_of(text), lambda word: word != "")
+
+
+def count_words(text: Column) -> Column:
+    """Number of words of a text, without looking at each."""
+
+    def count(pieces: Column) -> Column:
+        ends = (pieces[0] == "").cast("long") + ((F.size(pieces) > 1) & (F.element_at(pieces, -1) == "")).cast("long")
+        return F.size(pieces) - ends
+
+    return let(F.split(F.coalesce(text, F.lit("")), _GAPS), count)
 
 
 def windows_of(values: Column, length: int) -> Column:
@@ -46,16 +60,24 @@ def windows_of(values: Column, length: int) -> Column:
     )
 
 
-def winnowed(words: Column) -> Column:
-    """The smallest hash of 5 words in every window of 13, without repeats."""
-    span = WINDOW - GRAM + 1
+def with_next(values: Column, distance: int, combine: Callable[[Column, Column], Column]) -> Column:
+    """Combine each value with the one ``distance`` on; the last ones have none and go."""
 
-    def smallest(grams: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.size(grams) - span + 1)
-        return F.when(F.size(grams) >= span, F.array_distinct(F.transform(starts, lambda i: F.array_min(F.slice(grams, i, span)))))
+    def pair(all_values: Column) -> Column:
+        rest = F.greatest(F.size(all_values) - distance, F.lit(0))
+        return F.zip_with(F.slice(all_values, 1, rest), F.slice(all_values, distance + 1, rest), combine)
 
-    hashes = F.transform(words, lambda word: F.xxhash64(word))
-    return F.coalesce(let(let(hashes, lambda h: windows_of(h, GRAM)), smallest), F.array().cast("array<long>"))
+    return let(values, pair)
+
+
+def winnowed(words: Column) -> Column:
+    """The smallest of every 4 consecutive hashes of 8 words, without repeats; both by doubling."""
+    hashes = words
+    for distance in (1, 2, 4):
+        hashes = with_next(hashes, distance, lambda a, b: F.xxhash64(a, b))
+    for distance in (1, 2):
+        hashes = with_next(hashes, distance, lambda a, b: F.least(a, b))
+    return F.array_distinct(hashes)
 
 
 def _small(frame: DataFrame) -> DataFrame:
@@ -101,8 +123,9 @@ def find_contamination(
     known = items.select("item", F.explode(own).alias("p")).select("item", "p.length", "p.hash").distinct()
     prints = items.select(F.explode(fingerprints(F.col("words"))).alias("hash")).distinct()
 
+    # explode() would have Spark compute its argument once more, to drop empty arrays first.
     suspects = (
-        texts.select("key", F.explode(let(words_of(F.col("text")), fingerprints)).alias("hash"))
+        texts.select("key", F.explode_outer(let(pieces_of(F.col("text")), fingerprints)).alias("hash"))
         .join(_small(prints), "hash", "left_semi").select("key").distinct().checkpoint()
     )
 
@@ -111,13 +134,13 @@ def find_contamination(
 
     hits = (
         texts.join(_small(suspects), "key", "left_semi").select("key", "text").dropDuplicates(["key"])
-        .select("key", F.explode(let(words_of(F.col("text")), every_passage)).alias("p")).select("key", "p.*")
+        .select("key", F.explode_outer(let(words_of(F.col("text")), every_passage)).alias("p")).select("key", "p.*")
         .join(_small(known), ["length", "hash"])
         .groupBy("key").agg(F.collect_set(F.struct("at", "length")).alias("spans"), F.collect_set("item").alias("items"))
         .select("key", covered(F.col("spans")).cast("long").alias("n_hit"), F.array_sort("items").alias("items"))
     )
     return (
-        texts.select("row", "key", F.size(words_of(F.col("text"))).cast("long").alias("n_words"))
+        texts.select("row", "key", count_words(F.col("text")).alias("n_words"))
         .join(hits, "key", "left")
         .select("row", "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"), F.coalesce("items", F.array().cast("array<string>")).alias("items"))
     )
