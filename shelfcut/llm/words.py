@@ -94,9 +94,13 @@ class Words:
         return [raw[a:b] for a, b in zip(self.starts[which].tolist(), self.ends[which].tolist())]
 
 
-def split_words(texts: pa.Array, lower: bool = False) -> Words:
-    """Find the words of every text; with ``lower``, A-Z become a-z first."""
+def split_words(texts: pa.Array, lower: bool = False, gaps: bytes = b"") -> Words:
+    """Find the words of every text; with ``lower``, A-Z become a-z first, and ``gaps`` separate words too."""
     data, offsets = text_bytes(texts)
+    if gaps:
+        table = np.arange(256, dtype=np.uint8)
+        table[list(gaps)] = 0x20
+        data = table[data]
     if lower:
         data = _LOWER[data]
     inside = np.zeros(len(data) + 1, dtype=bool)
