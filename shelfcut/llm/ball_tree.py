@@ -122,6 +122,7 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame
     queries = rows.where("is_query").select("id", "vector", "width", "shard", F.lit(None).cast("long").alias("least"))
 
     def search(candidates: DataFrame, wanted: DataFrame, *cell: str) -> DataFrame:
+        wanted = wanted.select(*[F.col(c).alias(c) for c in wanted.columns])  # both sides stem from one table
         return candidates.groupBy(*cell).cogroup(wanted.groupBy(*cell)).applyInArrow(search_shard(k), _RESULT)
 
     at_home = search(rows.select("id", "vector", "width", "shard"), queries, "width", "shard")

@@ -14,13 +14,10 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from shelfcut.llm.rows import carried
+from shelfcut.llm.rows import carried, small_side
 from shelfcut.session import storage_root
 
 WINDOW = 13
-#: Benchmark rows (fingerprints or windows) or text keys that may be broadcast (16-32 MB); more are joined by a shuffle.
-BROADCAST_ROWS = 1_000_000
-
 #: What stands between words: ASCII other than digits and letters.
 _GAPS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -81,11 +78,6 @@ def winnowed(words: Column) -> Column:
     return F.array_distinct(hashes)
 
 
-def _small(frame: DataFrame) -> DataFrame:
-    """Mark a table for broadcasting if it is small enough."""
-    return F.broadcast(frame) if frame.count() <= BROADCAST_ROWS else frame
-
-
 def covered(spans: Column) -> Column:
     """Number of positions inside any of the spans (at, length)."""
     start = F.struct(F.lit(0).alias("end"), F.lit(0).alias("n"))
@@ -128,16 +120,16 @@ def find_contamination(
     # explode() would have Spark compute its argument once more, to drop empty arrays first.
     suspects = (
         texts.select("key", F.explode_outer(let(pieces_of(F.col("text")), fingerprints)).alias("hash"))
-        .join(_small(prints), "hash", "left_semi").select("key").distinct().checkpoint()
+        .join(small_side(prints), "hash", "left_semi").select("key").distinct().checkpoint()
     )
 
     def every_passage(words: Column) -> Column:
         return F.flatten(F.array(*[passages(words, n) for n in lengths or [WINDOW]]))
 
     hits = (
-        texts.join(_small(suspects), "key", "left_semi").select("key", "text").dropDuplicates(["key"])
+        texts.join(small_side(suspects), "key", "left_semi").select("key", "text").dropDuplicates(["key"])
         .select("key", F.explode_outer(let(words_of(F.col("text")), every_passage)).alias("p")).select("key", "p.*")
-        .join(_small(known), ["length", "hash"])
+        .join(small_side(known), ["length", "hash"])
         .groupBy("key").agg(F.collect_set(F.struct("at", "length")).alias("spans"), F.collect_set("item").alias("items"))
         .select("key", covered(F.col("spans")).cast("long").alias("n_hit"), F.array_sort("items").alias("items"))
     )

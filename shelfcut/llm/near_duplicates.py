@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from pyspark.sql import types as T
 
 from shelfcut.llm.components import stars
-from shelfcut.llm.rows import carried
+from shelfcut.llm.rows import carried, small_side
 from shelfcut.llm.words import chunks, mix, split_words
 from shelfcut.session import storage_root
 
@@ -33,8 +33,6 @@ BANDS, ROWS = 48, 7
 SKETCH_BITS = 1024
 #: Members of a bucket that all others are compared with in one round.
 HUBS = 32
-#: Keys that may be broadcast (16 MB); more are joined by a shuffle.
-BROADCAST_KEYS = 1_000_000
 
 _FACTORS = np.random.default_rng(20).integers(1, 1 << 31, BANDS * ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 
@@ -115,9 +113,7 @@ def _signatures(documents: DataFrame) -> DataFrame:
 
 def _full_sets(documents: DataFrame, wanted: DataFrame) -> DataFrame:
     """The set of each wanted class, read from one of its texts."""
-    keys = wanted.select("key")
-    if keys.count() <= BROADCAST_KEYS:
-        keys = F.broadcast(keys)
+    keys = small_side(wanted.select("key"))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in chunks(batches):

@@ -21,6 +21,15 @@ def carried(frame: DataFrame, carry: Sequence[str]):
     return F.struct(*[frame[c] for c in carry]).alias("row")
 
 
+#: Rows of a narrow table (16-32 MB) that may be broadcast.
+BROADCAST_ROWS = 1_000_000
+
+
+def small_side(frame: DataFrame) -> DataFrame:
+    """Mark a table for broadcasting if a count shows that it is small; else Spark shuffles it."""
+    return F.broadcast(frame) if frame.count() <= BROADCAST_ROWS else frame
+
+
 def map_texts(
     frame: DataFrame,
     text: str,
