@@ -20,7 +20,7 @@ from shelfcut.llm.byte_level import NO_RANK, PairRanks, Splitter, load_byte_rank
 from shelfcut.llm.rows import map_texts
 
 #: Pieces whose tokens a task remembers; beyond it the memory starts afresh.
-REMEMBERED = 500_000
+REMEMBERED = 200_000
 #: Longer pieces get a tree each: numpy calls cost more than they save there.
 SHARED_LENGTH = 64
 
@@ -77,18 +77,18 @@ def encode_together(pieces: list[bytes], symbols: np.ndarray, pairs: PairRanks)
     return [ids[a:b] for a, b in zip([0, *ends], ends)]
 
 
-def encode_alone(piece: bytes, symbols: np.ndarray, pairs: dict[tuple[int, int], tuple[int, int]]) -> bytes:
+def encode_alone(piece: bytes, symbols: np.ndarray, ranks: dict[bytes, int]) -> bytes:
     """Token ids (as 32-bit bytes) of one long piece, with one tree."""
     n = len(piece)
     width = 1 << (n - 1).bit_length()
     token = [*symbols[np.frombuffer(piece, dtype=np.uint8)].tolist(), -1]
-    after, before = list(range(1, n + 2)), list(range(-1, n))
+    after, before = [*range(1, n + 1), n], list(range(-1, n))
     nothing = (int(NO_RANK), 0)
     tree = [nothing] * (2 * width)
 
     def leaf(i: int) -> tuple[int, int]:
-        pair = pairs.get((token[i], token[after[i]]))
-        return (pair[0], i) if pair else nothing
+        rank = ranks.get(piece[i : after[after[i]]]) if after[i] < n else None
+        return nothing if rank is None else (rank, i)
 
     tree[width : width + n] = map(leaf, range(n))
     for node in range(width - 1, 0, -1):
@@ -123,8 +123,7 @@ class BytePairCodec:
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
-        self.pair_ranks = rank_pairs(ranks)
-        self.pairs = PairRanks(self.pair_ranks)
+        self.pairs = PairRanks(rank_pairs(ranks))
         self.symbols = np.array([ranks[bytes([b])] for b in range(256)], dtype=np.int64)
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.split = Splitter()
@@ -139,7 +138,7 @@ class BytePairCodec:
             if raw in self.ranks:
                 out[piece] = self.ranks[raw].to_bytes(4, "little")
             elif len(raw) > SHARED_LENGTH:
-                out[piece] = encode_alone(raw, self.symbols, self.pair_ranks)
+                out[piece] = encode_alone(raw, self.symbols, self.ranks)
             else:
                 groups.setdefault((len(raw) - 1).bit_length(), []).append((piece, raw))
         for group in groups.values():

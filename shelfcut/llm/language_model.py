@@ -35,7 +35,7 @@ SPELT = 0.9
 LONGEST_PIECE = 8
 ROUNDS = 2
 #: Bytes of words that the lattice handles at a time.
-LATTICE_BYTES = 1 << 19
+LATTICE_BYTES = 1 << 17
 
 _COUNTS = [f"c{z}" for z in range(GROUPS)]
 
@@ -116,7 +116,7 @@ class Lattice:
 
 def _word_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Distinct words of each chunk with their training count in every group."""
-    for part in chunks(batches, limit=16 << 20):
+    for part in chunks(batches, limit=4 << 20):
         words = split_words(part.column("text"), lower=True)
         if not len(words.starts):
             continue

@@ -164,11 +164,13 @@ def near_duplicates(frame: DataFrame, text: str = "text", order: str = "doc_id",
     # Then compare what the buckets still hold of different components.
     while True:
         labelled = members.join(roots.select(F.col("a").alias("class"), F.col("b").alias("root")), "class", "left").withColumn("root", F.coalesce("root", "class"))
-        split = labelled.groupBy("bucket").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x <> y").select("bucket")
-        open_members = labelled.join(split, "bucket").checkpoint()
+        parts = labelled.groupBy("bucket", "root").agg(F.count("*").alias("part"))
+        split = parts.groupBy("bucket").agg(F.count("*").alias("parts")).where("parts > 1").select("bucket")
+        open_members = labelled.join(parts.join(split, "bucket"), ["bucket", "root"]).checkpoint()
         if open_members.isEmpty():
             break
-        nth = F.row_number().over(Window.partitionBy("bucket").orderBy("class"))
+        # Stragglers first: once they have met all others, what is left is one component.
+        nth = F.row_number().over(Window.partitionBy("bucket").orderBy("part", "class"))
         hubs = open_members.withColumn("nth", nth).where(F.col("nth") <= HUBS).select("bucket", F.col("class").alias("hub"), F.col("root").alias("hub_root"))
         pairs = open_members.join(hubs, "bucket").where("root <> hub_root").select(F.greatest("class", "hub").alias("a"), F.least("class", "hub").alias("b")).distinct()
         roots = stars(roots.union(linked(pairs)))

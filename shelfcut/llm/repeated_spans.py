@@ -31,6 +31,8 @@ COVER = (0, 1, 3, 9)
 ANCHOR = WINDOW - PERIOD + 1
 
 COPY_SHIFT = 40
+#: Text that is searched for repeats before anything is shuffled.
+LOCAL_BYTES = 2 << 20
 _COVERED = np.isin(np.arange(PERIOD), COVER)
 
 
@@ -70,7 +72,7 @@ def _rows(**columns) -> pa.RecordBatch:
 
 def anchor_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per anchor; those that a chunk repeats are counted there, so a hot anchor stays small."""
-    for part in chunks(batches):
+    for part in chunks(batches, limit=LOCAL_BYTES):
         words = split_words(part.column("text"))
         k, place = _places(part, words)
         position = place & ((1 << COPY_SHIFT) - 1)
@@ -86,7 +88,7 @@ def anchor_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def window_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per window around a repeated anchor; ``later`` marks those with an earlier one in the chunk."""
-    for part in chunks(batches):
+    for part in chunks(batches, limit=LOCAL_BYTES):
         words = split_words(part.column("text"))
         near = _marked(part, words, "places", PERIOD - 1, 0)
         use = np.flatnonzero(near & _fits(words, WINDOW))

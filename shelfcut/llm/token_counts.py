@@ -20,7 +20,7 @@ from shelfcut.llm.byte_level import NO_RANK, PairRanks, Splitter, load_json_merg
 from shelfcut.llm.rows import map_texts
 
 #: Pieces whose counts a task remembers; beyond it the memory starts afresh.
-REMEMBERED = 500_000
+REMEMBERED = 300_000
 
 
 def merged_lengths(sequences: list[bytes], symbols: np.ndarray, pairs: PairRanks) -> np.ndarray:

@@ -1,7 +1,7 @@
 """Words of Arrow text columns as NumPy arrays: boundaries, hashes and runs of words.
 
 A word is a run of bytes other than space and the controls 0x09-0x0D, so UTF-8 text
-never needs decoding.  Work goes chunk by chunk (a few MB of text), so memory stays
+never needs decoding.  Work goes chunk by chunk (a MB of text), so memory stays
 bounded however long a batch is; a single very long text is a chunk of its own.
 """
 
@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 1 << 20
 
 IS_SPACE = np.zeros(256, dtype=bool)
 IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
