@@ -36,7 +36,7 @@ def refit_elasticity(history: DataFrame, latest: DataFrame, prior_weight: float
         F.log(F.try_divide(F.col("drop"), F.lag("drop", 1).over(w))).alias("y"),
     ).where(
         F.col("x").isNotNull() & F.col("y").isNotNull() & (F.col("x") != 0)
-        & ~F.isnan("y") & (F.abs(F.col("y")) < 20)
+        & ~F.isnan("y")
     )
     fit = triples.groupBy("h1", "h2", "h3", "h4").agg(
         F.count(F.lit(1)).alias("observations"),

@@ -77,7 +77,7 @@ def impute_scenarios(grid: DataFrame, matched: DataFrame, figures: list[str]) ->
     opt = F.first(
         F.when(F.col("scenario") == 0, F.struct(*[F.col(c) for c in figures])), ignorenulls=True
     ).over(Window.partitionBy("key"))
-    filled = joined.withColumn("_opt", opt).where(F.col("_opt").isNotNull())
+    filled = joined.withColumn("_opt", opt).where(F.col("_opt.ladder").isNotNull())
     empty = F.col("ladder").isNull()
     return filled.select(
         "key", "scenario", "depth", "scenario_type", "scenario_id", "slot",

@@ -19,7 +19,6 @@ from shelfcut.sources import tables
 
 CFG = DEFAULT_CONFIG
 # Merges used to fold the whole history into the keyed item table.
-UPSERT_MERGES = 6
 
 
 # ---------------------------------------------------------------- input preparation
@@ -130,8 +129,8 @@ def ladder_depths(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rows.select("key", "ladder", "opt", "depths", "depth", "legit", "net_rev")
 
 
-def _tagged(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return scenarios.tag_ladders(_near_optimum(spark, tables_dir), CFG)
+def _tagged(spark: SparkSession, tables_dir: str, prefilter: str = "scenarios") -> DataFrame:
+    return scenarios.tag_ladders(_near_optimum(spark, tables_dir, prefilter), CFG)
 
 
 def scenario_first_cut(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -153,8 +152,8 @@ def scenario_reoptimized(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ladder_optimisation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Score, pick the optimum and tag what-if ladders; overwrite the stage table."""
-    tagged = _tagged(spark, tables_dir)
+    """Score, pick the optimum and tag every ladder near it; overwrite the stage table."""
+    tagged = _tagged(spark, tables_dir, prefilter="depth")
     path = stage_path(spark, "tagged_ladders")
     tagged.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
@@ -246,13 +245,12 @@ def season_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def whatif_projection(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Projected ladders, written per work batch: a rerun replaces a batch, never duplicates it."""
+    """Projected ladders, written per work batch to a folder of this run's own."""
     summary = projected_summary(projected_weeks(spark, tables_dir))
     tiers = batches.assign_work_tiers(common.latest(spark, tables_dir), CFG).select("key", "tier", "batch")
     out = summary.join(tiers, "key")
-    path = stage_path(spark, "whatif_projection")
-    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("tier", "batch").parquet(path))
+    path = run_path(spark, "whatif_projection")
+    out.write.partitionBy("tier", "batch").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -452,14 +450,9 @@ def snapshot_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     hist = common.history(spark, tables_dir)
     path = run_path(spark, "snapshot_upsert")
     dates = [r[0] for r in hist.select("run_date").distinct().orderBy("run_date").collect()]
-    # Whole run_dates are merged in order; consecutive weeks share a merge so
-    # the number of table rewrites stays bounded (the result is the same).
-    groups = max(1, min(len(dates), UPSERT_MERGES))
-    step = -(-len(dates) // groups) if dates else 1
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    for i in range(0, len(dates), step):
-        lo, hi = dates[i], dates[min(i + step, len(dates)) - 1]
-        upsert.merge_latest(spark, path, hist.where(F.col("run_date").between(F.lit(lo), F.lit(hi))),
+    for run_date in dates:
+        upsert.merge_latest(spark, path, hist.where(F.col("run_date") == F.lit(run_date)),
                             buckets=buckets, track_snapshots=True)
     return upsert.read_keyed(spark, path)
 

@@ -17,12 +17,14 @@ def storage_root(spark: SparkSession) -> str:
     """Return the shared folder for stage tables and checkpoints."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
-        sc.setCheckpointDir(configured)
-        return sc.getCheckpointDir().rstrip("/")
+        if not current:
+            sc.setCheckpointDir(configured)
+        # The folder itself: Spark's own checkpoints go to a new subfolder in each session.
+        return configured.rstrip("/")
+    if current:
+        return current.rstrip("/")
     if sc.master.startswith("local"):
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="shelfcut-"))
         return sc.getCheckpointDir().rstrip("/")
