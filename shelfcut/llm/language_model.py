@@ -227,8 +227,8 @@ def text_likelihood(frame: DataFrame, learn: Column, rank_file: str, group: str,
             words, _, at, known = look_up(part)
             owner, values = words.owner()[known], in_head.value[1][at[known]]
             n = part.num_rows
-            sums = [np.bincount(owner, minlength=n), np.bincount(owner, np.log10((values[:, 0] + 0.5) / floor), n)]
-            sums += [np.bincount(owner, x, n) for x in values[:, 1:].T]
+            sums = [np.bincount(owner, minlength=n), np.bincount(owner, np.log10((values[:, 0] + 0.5) / floor), n).astype(float)]
+            sums += [np.bincount(owner, x, n).astype(float) for x in values[:, 1:].T]  # integers where no word is known
             yield pa.RecordBatch.from_arrays([part.column("row"), part.column("key"), *map(pa.array, [words.counts + 1, *sums])], ["row", "key", "n_tokens", "known", "base", *_COUNTS])
 
     def list_tail(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
