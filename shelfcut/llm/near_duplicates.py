@@ -5,11 +5,12 @@ bands of samples bring likely pairs together, and the parity bitmap of all sampl
 odd sketch) tells by the population count of an XOR how similar a pair is.  Pairs that
 may reach the threshold are then confirmed on their full sets.
 
-Texts with equal sets form one class, so copies never meet as pairs.  In a band's
-bucket a few members at a time serve as hubs that all others are compared with, and
-only while the bucket still spans several components: large groups of near copies
-join in linear work, and no pair within a bucket goes untested unless its texts are in
-one component already.
+Texts with equal sets form one class, so copies never meet as pairs.  Each class is
+first compared with one hub, the member of its buckets that shares most with others:
+that joins large groups of near copies in linear work.  Where a bucket still spans
+several components, all members outside its largest one are compared with every other.
+This happens inside tasks, on blocks of a bucket, and only links leave them.  So no pair
+within a bucket goes untested unless its texts are in one component already.
 
 With 48 bands of 7 samples, two texts of similarity 0.8 miss each other in every band
 once in 80,000 pairs, more similar ones far less often.
@@ -21,7 +22,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
 
 from shelfcut.llm.components import stars
@@ -31,8 +32,8 @@ from shelfcut.session import storage_root
 
 BANDS, ROWS = 48, 7
 SKETCH_BITS = 1024
-#: Members of a bucket that all others are compared with in one round.
-HUBS = 32
+#: Members of a bucket, at most about, that one task holds on either side of a comparison.
+BLOCK = 512
 
 _FACTORS = np.random.default_rng(20).integers(1, 1 << 31, BANDS * ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 
@@ -125,6 +126,41 @@ def _full_sets(documents: DataFrame, wanted: DataFrame) -> DataFrame:
     return texts.select("text").mapInArrow(run, "class long, members array<long>").dropDuplicates(["class"])
 
 
+def links_of_block(percent: int):
+    """Function that compares the rows of a block that ask with those that don't.
+
+    It returns pairs (a, b) of similar classes: for each asking row, one in every
+    component other than its own.
+    """
+    most = largest_difference(percent / 100)
+
+    def run(block: pa.Table) -> pa.Table:
+        block = block.sort_by("asks")
+        asks, root, names = (block.column(c).to_numpy() for c in ("asks", "root", "class"))
+        sketches = np.asarray(block.column("sketch").combine_chunks().flatten()).view(np.uint64).reshape(len(asks), -1)
+        lists = block.column("members").combine_chunks()
+        size = lists.value_lengths().to_numpy().astype(np.int64)
+        first = np.cumsum(size) - size
+        distinct, codes = np.unique(np.asarray(lists.flatten()), return_inverse=True)
+        n = int((~asks).sum())
+        found = [np.empty((0, 2), np.int64)]
+        if n:
+            of_others = codes[: first[n - 1] + size[n - 1]]
+            for one in range(n, len(asks)):
+                likely = (root[:n] != root[one]) & (np.bitwise_count(sketches[:n] ^ sketches[one]).sum(axis=1) <= most)
+                if likely.any():
+                    own = np.zeros(len(distinct), dtype=np.int64)
+                    own[codes[first[one] : first[one] + size[one]]] = 1
+                    both = np.add.reduceat(own[of_others], first[:n])
+                    alike = np.flatnonzero(likely & (100 * both >= percent * (size[:n] + size[one] - both)))
+                    alike = alike[np.unique(root[alike], return_index=True)[1]]
+                    found.append(np.column_stack([np.full(len(alike), names[one]), names[alike]]))
+        pairs = np.concatenate(found)
+        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+
+    return run
+
+
 def near_duplicates(frame: DataFrame, text: str = "text", order: str = "doc_id", carry: tuple[str, ...] = ("doc_id",), similarity: float = 0.8) -> DataFrame:
     """Group texts whose sets of word pairs have at least this Jaccard similarity, in chains too.
 
@@ -142,7 +178,7 @@ def near_duplicates(frame: DataFrame, text: str = "text", order: str = "doc_id",
         F.min("id").alias("id"), F.min("key").alias("key"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch")
     )
     spread = classes.select(F.explode("bands").alias("bucket"), "class")
-    shared = spread.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
+    shared = spread.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     members = spread.join(shared, "bucket").checkpoint()
     sketches = classes.select("class", "key", "sketch")
 
@@ -157,24 +193,30 @@ def near_duplicates(frame: DataFrame, text: str = "text", order: str = "doc_id",
         both, total = F.size(F.array_intersect("a_set", "b_set")), F.size("a_set") + F.size("b_set")
         return likely.select("a", "b").join(a, "a").join(b, "b").where(100 * both >= percent * (total - both)).select("a", "b")
 
-    # Most near copies resemble the first member of some bucket: link each class to one such.
-    hubs = members.groupBy("bucket").agg(F.min("class").alias("hub"))
-    closest = members.join(hubs, "bucket").where("class <> hub").groupBy("class").agg(F.min("hub").alias("b"))
-    roots = stars(linked(closest.select(F.col("class").alias("a"), "b")))
+    # Most near copies resemble the member that shares most buckets with others: link each class to one such.
+    weights = members.groupBy("class").agg(F.sum("n").alias("weight"))
+    hubs = members.join(weights, "class").groupBy("bucket").agg(F.max(F.struct("weight", "class")).alias("hub"))
+    closest = members.join(hubs, "bucket").where("class <> hub.class").groupBy("class").agg(F.max("hub").alias("hub"))
+    roots = stars(linked(closest.select(F.col("class").alias("a"), F.col("hub.class").alias("b"))))
+
     # Then compare what the buckets still hold of different components.
-    while True:
-        labelled = members.join(roots.select(F.col("a").alias("class"), F.col("b").alias("root")), "class", "left").withColumn("root", F.coalesce("root", "class"))
-        parts = labelled.groupBy("bucket", "root").agg(F.count("*").alias("part"))
-        split = parts.groupBy("bucket").agg(F.count("*").alias("parts")).where("parts > 1").select("bucket")
-        open_members = labelled.join(parts.join(split, "bucket"), ["bucket", "root"]).checkpoint()
-        if open_members.isEmpty():
-            break
-        # Stragglers first: once they have met all others, what is left is one component.
-        nth = F.row_number().over(Window.partitionBy("bucket").orderBy("part", "class"))
-        hubs = open_members.withColumn("nth", nth).where(F.col("nth") <= HUBS).select("bucket", F.col("class").alias("hub"), F.col("root").alias("hub_root"))
-        pairs = open_members.join(hubs, "bucket").where("root <> hub_root").select(F.greatest("class", "hub").alias("a"), F.least("class", "hub").alias("b")).distinct()
-        roots = stars(roots.union(linked(pairs)))
-        members = open_members.select("bucket", "class").join(hubs.select("bucket", F.col("hub").alias("class")), ["bucket", "class"], "left_anti").checkpoint()
+    labelled = members.join(roots.select(F.col("a").alias("class"), F.col("b").alias("root")), "class", "left").withColumn("root", F.coalesce("root", "class"))
+    parts = labelled.groupBy("bucket", "root", "n").agg(F.count("*").alias("part"))
+    split = parts.groupBy("bucket", "n").agg(F.max(F.struct("part", "root")).alias("largest")).where("largest.part < n")
+    asks = F.col("root") != F.col("largest.root")
+    sides = F.col("n") - F.col("largest.part"), F.col("n")
+    counts = [F.ceil(side / BLOCK) for side in sides]
+    own = [F.pmod(F.xxhash64("class"), count) for count in counts]
+    every = [F.sequence(F.lit(0).cast("long"), count - 1) for count in counts]
+    asking = F.transform(every[1], lambda j: F.struct(own[0].alias("i"), j.alias("j"), F.lit(True).alias("asks")))
+    asked = F.transform(every[0], lambda i: F.struct(i.alias("i"), own[1].alias("j"), F.lit(False).alias("asks")))
+    cells = labelled.join(split.drop("n"), "bucket").select(
+        "bucket", "class", "root", F.explode(F.when(asks, F.concat(asking, asked)).otherwise(asked)).alias("cell")
+    ).select("bucket", "cell.*", "class", "root").checkpoint()
+    compared = sketches.join(cells.select("class").distinct(), "class", "left_semi")
+    known = compared.join(_full_sets(documents, compared.select("key").distinct()), "class").select("class", "sketch", "members")
+    links = cells.join(known, "class").groupBy("bucket", "i", "j").applyInArrow(links_of_block(percent), "a long, b long")
+    roots = stars(roots.union(links.distinct()))
 
     roots = roots.select(F.col("a").alias("class"), F.col("b").alias("root"))
     own = classes.select("class", "id").join(roots, "class", "left").withColumn("root", F.coalesce("root", "class"))

@@ -56,9 +56,9 @@ def test_equals_brute_force(spark):
     assert groups(spark, rows) == expected(rows)
 
 
-def test_one_hub_at_a_time_finds_the_same(spark, monkeypatch):
+def test_small_blocks_find_the_same(spark, monkeypatch):
     rows = made_up_rows()[:80]
-    monkeypatch.setattr(near_duplicates, "HUBS", 1)
+    monkeypatch.setattr(near_duplicates, "BLOCK", 2)
     assert groups(spark, rows) == expected(rows)
 
 
