@@ -18,7 +18,6 @@ from shelfcut.session import run_path, stage_path
 from shelfcut.sources import tables
 
 CFG = DEFAULT_CONFIG
-# Merges used to fold the whole history into the keyed item table.
 
 
 # ---------------------------------------------------------------- input preparation
