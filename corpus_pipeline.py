@@ -19,6 +19,8 @@ from shelfcut.session import run_path, storage_root
 
 #: Documents below this probability of being good are rejected.
 LEAST_QUALITY = 0.3
+#: Words of a shingle: with five, a text with scattered changes is a text of its own.
+SHINGLE_WORDS = 5
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
@@ -35,7 +37,7 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each near-duplicate group."""
-    groups = near_duplicates(docs)
+    groups = near_duplicates(docs, length=SHINGLE_WORDS)
     return _without(docs, groups.where("row.doc_id <> component").select("row.doc_id"))
 
 

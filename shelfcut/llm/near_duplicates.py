@@ -1,9 +1,11 @@
 """Near-duplicate groups by MinHash bands, odd sketches and exact confirmation.
 
-Texts are compared as sets of word pairs.  A scan folds each set into MinHash samples;
-bands of samples bring likely pairs together, and the parity bitmap of all samples (an
-odd sketch) tells by the population count of an XOR how similar a pair is.  Pairs that
-may reach the threshold are then confirmed on their full sets.
+Texts are compared as sets of shingles, runs of a few words: one changed word touches as
+many shingles as they have words, so longer ones ask for closer copies.  A scan folds
+each set into MinHash samples; bands of samples bring likely pairs together, and the
+parity bitmap of all samples (an odd sketch) tells by the population count of an XOR how
+similar a pair is.  Pairs that may reach the threshold are then confirmed on their full
+sets.
 
 Texts with equal sets form one class, so copies never meet as pairs.  Each class is
 first compared with one hub, the member of its buckets that shares most with others:
@@ -27,7 +29,7 @@ from pyspark.sql import types as T
 
 from shelfcut.llm.components import stars
 from shelfcut.llm.rows import carried, small_side
-from shelfcut.llm.words import chunks, mix, split_words
+from shelfcut.llm.words import chunks, mix, runs, split_words
 from shelfcut.session import storage_root
 
 BANDS, ROWS = 48, 7
@@ -38,14 +40,17 @@ BLOCK = 512
 _FACTORS = np.random.default_rng(20).integers(1, 1 << 31, BANDS * ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 
 
-def pair_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of each text's distinct word pairs, and their offsets; a lone word is a set of one."""
+def shingle_sets(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of each text's distinct runs of ``length`` words, and their offsets; a shorter text is a set of one."""
     words = split_words(texts, lower=True)
     hashes = words.hashes()
-    pairs = mix(hashes[:-1] * np.uint64(0x9E3779B97F4A7C15) + hashes[1:])
+    shingles = runs(hashes, length)
     sets = []
     for start, stop in zip(words.first[:-1].tolist(), words.first[1:].tolist()):
-        sets.append(np.unique(pairs[start : stop - 1]) if stop - start != 1 else mix(hashes[start:stop]))
+        if 0 < stop - start < length:
+            sets.append(mix(runs(hashes[start:stop], stop - start)))
+        else:
+            sets.append(np.unique(shingles[start : max(start, stop - length + 1)]))
     return np.concatenate([*sets, np.empty(0, np.uint64)]), np.cumsum([0, *map(len, sets)])
 
 
@@ -93,13 +98,13 @@ def _lists(values: np.ndarray) -> pa.Array:
     return pa.FixedSizeListArray.from_arrays(values.ravel(), values.shape[1]).cast(pa.list_(pa.int64()))
 
 
-def _signatures(documents: DataFrame) -> DataFrame:
+def _signatures(documents: DataFrame, length: int) -> DataFrame:
     fields = "n_shingles long, class long, bands array<long>, sketch array<long>"
     schema = T.StructType([documents.schema["row"], documents.schema["id"], documents.schema["key"], *T.StructType.fromDDL(fields)])
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in chunks(batches):
-            sets, offsets = pair_sets(part.column("text"))
+            sets, offsets = shingle_sets(part.column("text"), length)
             full = np.flatnonzero(np.diff(offsets))
             bands = np.zeros((part.num_rows, BANDS), np.int64)
             sketches = np.zeros((part.num_rows, SKETCH_BITS // 64), np.int64)
@@ -112,13 +117,13 @@ def _signatures(documents: DataFrame) -> DataFrame:
     return documents.mapInArrow(run, schema)
 
 
-def _full_sets(documents: DataFrame, wanted: DataFrame) -> DataFrame:
+def _full_sets(documents: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
     """The set of each wanted class, read from one of its texts."""
     keys = small_side(wanted.select("key"))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in chunks(batches):
-            sets, offsets = pair_sets(part.column("text"))
+            sets, offsets = shingle_sets(part.column("text"), length)
             lists = pa.ListArray.from_arrays(offsets.astype(np.int32), sets.view(np.int64))
             yield pa.RecordBatch.from_arrays([pa.array(set_keys(sets, offsets)), lists], names=["class", "members"])
 
@@ -161,8 +166,8 @@ def links_of_block(percent: int):
     return run
 
 
-def near_duplicates(frame: DataFrame, text: str = "text", order: str = "doc_id", carry: tuple[str, ...] = ("doc_id",), similarity: float = 0.8) -> DataFrame:
-    """Group texts whose sets of word pairs have at least this Jaccard similarity, in chains too.
+def near_duplicates(frame: DataFrame, text: str = "text", order: str = "doc_id", carry: tuple[str, ...] = ("doc_id",), similarity: float = 0.8, length: int = 2) -> DataFrame:
+    """Group texts whose sets of shingles (``length`` words each) have at least this Jaccard similarity, in chains too.
 
     Returns ``row`` (the carried columns), ``n_shingles`` and ``component``: the smallest
     ``order`` value (an integer column) in the row's group.  Null and texts without words
@@ -173,7 +178,7 @@ def near_duplicates(frame: DataFrame, text: str = "text", order: str = "doc_id",
     documents = frame.select(
         carried(frame, carry), frame[order].cast("long").alias("id"), frame[text].cast("string").alias("text")
     ).withColumn("key", F.xxhash64("text"))
-    signatures = _signatures(documents).checkpoint()
+    signatures = _signatures(documents, length).checkpoint()
     classes = signatures.where("class <> 0").groupBy("class").agg(
         F.min("id").alias("id"), F.min("key").alias("key"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch")
     )
@@ -188,7 +193,7 @@ def near_duplicates(frame: DataFrame, text: str = "text", order: str = "doc_id",
         differing = F.aggregate(F.zip_with("a_sketch", "b_sketch", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda s, x: s + x)
         likely = pairs.join(a, "a").join(b, "b").where(differing <= largest_difference(similarity)).select("a", "b", "a_key", "b_key").checkpoint()
         wanted = likely.select(F.explode(F.array("a_key", "b_key")).alias("key")).distinct()
-        sets = _full_sets(documents, wanted)
+        sets = _full_sets(documents, wanted, length)
         a, b = (sets.select(F.col("class").alias(x), F.col("members").alias(f"{x}_set")) for x in "ab")
         both, total = F.size(F.array_intersect("a_set", "b_set")), F.size("a_set") + F.size("b_set")
         return likely.select("a", "b").join(a, "a").join(b, "b").where(100 * both >= percent * (total - both)).select("a", "b")
@@ -214,7 +219,7 @@ def near_duplicates(frame: DataFrame, text: str = "text", order: str = "doc_id",
         "bucket", "class", "root", F.explode(F.when(asks, F.concat(asking, asked)).otherwise(asked)).alias("cell")
     ).select("bucket", "cell.*", "class", "root").checkpoint()
     compared = sketches.join(cells.select("class").distinct(), "class", "left_semi")
-    known = compared.join(_full_sets(documents, compared.select("key").distinct()), "class").select("class", "sketch", "members")
+    known = compared.join(_full_sets(documents, compared.select("key").distinct(), length), "class").select("class", "sketch", "members")
     links = cells.join(known, "class").groupBy("bucket", "i", "j").applyInArrow(links_of_block(percent), "a long, b long")
     roots = stars(roots.union(links.distinct()))
 
@@ -228,5 +233,5 @@ def near_duplicates(frame: DataFrame, text: str = "text", order: str = "doc_id",
 
 def document_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The near-duplicate group of every document, and whether it is the one to keep."""
-    groups = near_duplicates(spark.read.parquet(f"{sf_dir}/documents.parquet"))
+    groups = near_duplicates(spark.read.parquet(f"{sf_dir}/documents.parquet"), length=2)
     return groups.select("row.doc_id", "n_shingles", F.col("component").alias("component_id"), (F.col("row.doc_id") == F.col("component")).alias("kept"))

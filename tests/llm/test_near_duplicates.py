@@ -3,8 +3,11 @@
 import random
 import re
 
+import pyarrow as pa
+
+from corpus_pipeline import drop_near_duplicates
 from shelfcut.llm import near_duplicates
-from shelfcut.llm.near_duplicates import near_duplicates as group
+from shelfcut.llm.near_duplicates import near_duplicates as group, shingle_sets
 
 
 def expected(rows):
@@ -75,3 +78,18 @@ def groups_unsorted(spark, rows):
 
 def test_empty_table(spark):
     assert groups(spark, []) == []
+
+
+def test_scattered_changes_stay_in_the_corpus(spark):
+    words = [f"w{i}" for i in range(200)]
+    changed = [f"new{i}" if i % 20 == 10 else w for i, w in enumerate(words)]
+    moved = [*words[:-1], "end"]
+    docs = spark.createDataFrame(list(enumerate(map(" ".join, [words, changed, moved]))), "doc_id long, text string")
+    assert sorted(r.doc_id for r in drop_near_duplicates(spark, docs, "").collect()) == [0, 1]
+    assert groups(spark, [tuple(r) for r in docs.collect()]) == [(0, 199, 0), (1, 199, 0), (2, 199, 0)]
+
+
+def test_short_and_empty_texts_of_a_batch():
+    sets, offsets = shingle_sets(pa.array([None, "a b c d e f", "a b", "A b", "a b c", ""]), 5)
+    assert offsets.tolist() == [0, 0, 2, 3, 4, 5, 5]
+    assert sets[2] == sets[3] and len(set(sets.tolist())) == 4
