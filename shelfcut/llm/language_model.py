@@ -15,6 +15,7 @@ words in memory (``HEAD_WORDS`` at most) and joins only the others.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -32,50 +33,83 @@ HEAD_WORDS = 1 << 17
 DISCOUNT = 0.75
 #: Of the probability that a group leaves to words it hasn't seen, the share spelt from subwords.
 SPELT = 0.9
-LONGEST_PIECE = 8
 ROUNDS = 2
+#: A longer piece is looked up only where this many of its first bytes stand.
+STEM = 8
 #: Bytes of words that the lattice handles at a time.
 LATTICE_BYTES = 1 << 17
 
 _COUNTS = [f"c{z}" for z in range(GROUPS)]
 
 
+def _spans(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    """Hashes of the ``length`` bytes from each start."""
+    return Words(data, starts, starts + length, np.array([0]), np.array([0])).hashes()
+
+
+def _places(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which keys a sorted table has, and their places in it."""
+    at = np.searchsorted(table, keys)
+    at[at == len(table)] = 0
+    found = np.flatnonzero(table[at] == keys) if len(table) else np.empty(0, np.int64)
+    return found, at[found]
+
+
+@dataclass
+class Edges:
+    """Pieces found in words: which word, from and to which of its bytes, and which piece."""
+
+    word: np.ndarray
+    begin: np.ndarray
+    end: np.ndarray
+    piece: np.ndarray
+
+
+def _reach(start: np.ndarray, width: int, word: np.ndarray, begin: np.ndarray, end: np.ndarray, scores: np.ndarray) -> np.ndarray:
+    """Log probability of getting from each word's start to each place (one row each), over all ways there."""
+    order = np.argsort(begin, kind="stable")
+    bounds = np.searchsorted(begin[order], np.arange(width + 1)).tolist()
+    n = len(start)
+    word, scores = word[order], scores[order]
+    to = end[order] * n + word
+    reach = np.full((width + 1, n), -np.inf)
+    reach[start, np.arange(n)] = 0
+    flat = reach.reshape(-1)
+    for i, (a, b) in enumerate(zip(bounds, bounds[1:])):
+        # Pieces with one beginning end in different places, so each sum is written once.
+        flat[to[a:b]] = np.logaddexp(flat[to[a:b]], reach[i, word[a:b]] + scores[a:b])
+    return reach
+
+
 class Lattice:
     """Scores of subword pieces, and sums over all segmentations of words."""
 
     def __init__(self, pieces: list[bytes], scores: np.ndarray):
         lengths = np.fromiter(map(len, pieces), np.int64, len(pieces))
         ends = np.cumsum(lengths)
-        spans = Words(np.frombuffer(b"".join(pieces), np.uint8), ends - lengths, ends, np.array([0]), np.array([0]))
-        keys = spans.hashes()
+        data = np.frombuffer(b"".join(pieces), np.uint8)
+        keys = Words(data, ends - lengths, ends, np.array([0]), np.array([0])).hashes()
         order = np.argsort(keys)
         self.keys, self.ids = keys[order], order
-        self.scores = np.append(scores, -np.inf)
-
-    def edges(self, data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        """Piece that begins at each position of each word, for every length; the last id is no piece."""
-        width = int(sizes.max())
-        place = np.arange(width)
-        out = np.full((LONGEST_PIECE, len(starts), width), len(self.scores) - 1)
-        for length in range(1, LONGEST_PIECE + 1):
-            word, at = np.nonzero(place + length <= sizes[:, None])
-            begin = starts[word] + at
-            keys = Words(data, begin, begin + length, np.array([0]), np.array([0])).hashes()
-            found = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
-            out[length - 1, word, at] = np.where(self.keys[found] == keys, self.ids[found], len(self.scores) - 1)
-        return out
-
-    def forward(self, scores: np.ndarray) -> np.ndarray:
-        """Log probability of reaching each position, over all ways there."""
-        lengths, n, width = scores.shape
-        reach = np.full((n, width + 1), -np.inf)
-        reach[:, 0] = 0
-        for j in range(1, width + 1):
-            ways = [reach[:, j - k] + scores[k - 1, :, j - k] for k in range(1, min(lengths, j) + 1)]
-            reach[:, j] = np.logaddexp.reduce(ways, axis=0)
-        return reach
-
-    def batches(self, words: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        self.lengths = np.unique(lengths)
+        self.stems = np.unique(_spans(data, (ends - lengths)[lengths > STEM], STEM))
+        self.scores = scores
+
+    def edges(self, data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> Edges:
+        """Every piece of the vocabulary that stands somewhere in the words."""
+        begin, word = np.nonzero(np.arange(int(sizes.max()))[:, None] < sizes)
+        parts, stemmed = [], False
+        for length in self.lengths[self.lengths <= sizes.max()].tolist():
+            fits = begin + length <= sizes[word]
+            begin, word = begin[fits], word[fits]
+            if length > STEM and not stemmed:
+                kept, _ = _places(self.stems, _spans(data, starts[word] + begin, STEM))
+                begin, word, stemmed = begin[kept], word[kept], True
+            found, at = _places(self.keys, _spans(data, starts[word] + begin, length))
+            parts.append((word[found], begin[found], begin[found] + length, self.ids[at]))
+        return Edges(*map(np.concatenate, zip(*parts)))
+
+    def batches(self, words: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, Edges]]:
         """Words of like length together: their indexes, sizes (with the space before a word) and edges."""
         sizes = np.fromiter(map(len, words), np.int64, len(words)) + 1
         order = np.argsort(sizes, kind="stable")
@@ -92,26 +126,21 @@ class Lattice:
     def word_scores(self, words: list[bytes]) -> np.ndarray:
         """Natural log of each word's probability over all its segmentations."""
         out = np.zeros(len(words))
-        for part, sizes, edges in self.batches(words):
-            out[part] = self.forward(self.scores[edges])[np.arange(len(part)), sizes]
+        for part, sizes, e in self.batches(words):
+            reach = _reach(np.zeros_like(sizes), int(sizes.max()), e.word, e.begin, e.end, self.scores[e.piece])
+            out[part] = reach[sizes, np.arange(len(part))]
         return out
 
     def expected_counts(self, words: list[bytes]) -> np.ndarray:
         """How often each piece is expected in the words, all segmentations weighed."""
         out = np.zeros(len(self.scores))
-        for part, sizes, edges in self.batches(words):
-            scores = self.scores[edges]
-            ahead = self.forward(scores)
-            lengths, n, width = scores.shape
-            back = np.full((n, width + 1), -np.inf)
-            back[np.arange(n), sizes] = 0
-            for i in range(width - 1, -1, -1):
-                ways = [scores[k - 1, :, i] + back[:, i + k] for k in range(1, min(lengths, width - i) + 1)]
-                back[:, i] = np.logaddexp(back[:, i], np.logaddexp.reduce(ways, axis=0))
-            for k in range(1, min(lengths, width) + 1):
-                weight = np.exp(ahead[:, : width + 1 - k] + scores[k - 1, :, : width + 1 - k] + back[:, k:] - back[:, :1])
-                out += np.bincount(edges[k - 1, :, : width + 1 - k].ravel(), weight.ravel(), len(out))
-        return out[:-1]
+        for part, sizes, e in self.batches(words):
+            width, scores = int(sizes.max()), self.scores[e.piece]
+            ahead = _reach(np.zeros_like(sizes), width, e.word, e.begin, e.end, scores)
+            back = _reach(width - sizes, width, e.word, width - e.end, width - e.begin, scores)[::-1]
+            weight = np.exp(ahead[e.begin, e.word] + scores + back[e.end, e.word] - back[0, e.word])
+            out += np.bincount(e.piece, weight, len(out))
+        return out
 
 
 def _word_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -159,7 +188,7 @@ def text_likelihood(frame: DataFrame, learn: Column, rank_file: str, group: str,
     """
     spark = frame.sparkSession
     ranks = load_byte_ranks(rank_file)
-    pieces = [piece for piece in sorted(ranks, key=ranks.get) if len(piece) <= LONGEST_PIECE and b" " not in piece[1:]]
+    pieces = sorted(ranks, key=ranks.get)
     texts = frame.select(
         carried(frame, carry), frame[text].cast("string").alias("text"), F.coalesce(learn, F.lit(False)).alias("learn"), frame[group].cast("string").alias("g")
     )

@@ -51,6 +51,27 @@ def test_lattice_adds_up_all_segmentations():
     assert np.allclose(Lattice(pieces, np.log(chances)).word_scores(words), [math.log(total(b" " + w)) for w in words])
 
 
+def test_lattice_uses_pieces_of_any_length():
+    pieces = [b" ", b"a", b"b", b"ab", b"abababab", b"ababababab", b" ababababababab", b"bababababababababababa"]
+    chances = np.array([0.1, 0.1, 0.1, 0.1, 0.2, 0.2, 0.1, 0.1])
+
+    def cuts(text):
+        """Every segmentation, as a list of pieces."""
+        return [[]] if not text else [[i, *rest] for i, x in enumerate(pieces) if text.startswith(x) for rest in cuts(text[len(x):])]
+
+    words = [b"ab", b"ab" * 5, b"ab" * 7, b"ab" * 8 + b"b", b"b" + b"ab" * 5]
+    scores, counts = [], np.zeros(len(pieces))
+    for word in words:
+        ways = cuts(b" " + word)
+        weights = np.array([chances[way].prod() for way in ways])
+        scores.append(math.log(weights.sum()))
+        for way, weight in zip(ways, weights / weights.sum()):
+            np.add.at(counts, way, weight)
+    lattice = Lattice(pieces, np.log(chances))
+    assert np.allclose(lattice.word_scores(words), scores)
+    assert np.allclose(lattice.expected_counts(words), counts)
+
+
 def test_likelihood_rows(spark):
     rows = [(1, "the cat", "x"), (1, "the cat", "x"), (2, None, None), (3, "The dog", "x"), (None, "", "y")]
     frame = spark.createDataFrame(rows, "doc_id long, text string, lang string")
