@@ -212,18 +212,19 @@ def text_likelihood(frame: DataFrame, learn: Column, rank_file: str, group: str,
     floor = totals[-1] + 0.5 * (kinds[-1] + 1)
 
     def log_chances(counts: np.ndarray, spelt: np.ndarray) -> np.ndarray:
-        """Log probability in each group of tokens with these counts (one column per group) and subword probabilities."""
-        overall = SPELT * spelt + (1 - SPELT) * counts.sum(axis=1) / max(totals[-1], 1)
-        known = np.maximum(counts - DISCOUNT, 0) / np.maximum(totals[:-1], 1)
-        left = np.where(totals[:-1] > 0, DISCOUNT * kinds[:-1] / np.maximum(totals[:-1], 1), 1)
-        return np.log(known + left * overall[:, None] + 1e-300)
+        """Log probability in each group of tokens with these counts (one column per group) and subword log probabilities."""
+        with np.errstate(divide="ignore"):  # what was never counted has a log of minus infinity
+            overall = np.logaddexp(np.log(SPELT) + spelt, np.log((1 - SPELT) * counts.sum(axis=1) / max(totals[-1], 1)))
+            known = np.log(np.maximum(counts - DISCOUNT, 0) / np.maximum(totals[:-1], 1))
+        left = np.log(np.where(totals[:-1] > 0, DISCOUNT * kinds[:-1] / np.maximum(totals[:-1], 1), 1))
+        return np.logaddexp(known, left + overall[:, None])
 
     shared = spark.sparkContext.broadcast(refine(words.where("c > 0"), pieces))
 
     def weigh(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             counts = np.stack([batch.column(c).to_numpy() for c in _COUNTS], axis=1).astype(float)
-            chances = log_chances(counts, np.exp(shared.value.word_scores(batch.column("word").to_pylist())))
+            chances = log_chances(counts, shared.value.word_scores(batch.column("word").to_pylist()))
             yield pa.RecordBatch.from_arrays([batch.column("h"), batch.column("c"), *map(pa.array, chances.T.astype(np.float32))], ["h", "c", *_COUNTS])
 
     place = run_path(spark, "word_chances")
@@ -272,7 +273,8 @@ def text_likelihood(frame: DataFrame, learn: Column, rank_file: str, group: str,
         keyed.select("key", "text").mapInArrow(list_tail, "key long, h long").join(chances.where(F.col("c") < least), "h").groupBy("key")
         .agg(F.count_if(F.col("c") > 0).alias("t_known"), F.sum(F.log10((F.col("c") + 0.5) / float(floor))).alias("t_base"), *[F.sum(c).alias(f"t_{c}") for c in _COUNTS])
     )
-    end_chances = log_chances(ends[None, :], np.zeros(1))[0]
+    # An end isn't spelt; where no text was learnt from, it has all that known words would have.
+    end_chances = log_chances(ends[None, :], np.full(1, -np.inf))[0] if ends.any() else np.full(GROUPS, np.log(1 - SPELT))
     end_known, end_base = int(ends.sum() > 0), float(np.log10((ends.sum() + 0.5) / floor))
     copies = F.count("*").over(Window.partitionBy("key"))  # equal rows have listed their rare words together
 

@@ -80,3 +80,13 @@ def test_likelihood_rows(spark):
     base = lambda *counts: round(sum(math.log10((c + 0.5) / (7 + 0.5 * 4)) for c in counts), 9)
     assert got == [(0, 1, 1, 7, base(3)), (1, 3, 3, 7, base(2, 2, 3)), (1, 3, 3, 7, base(2, 2, 3)), (2, 1, 1, 7, base(3)), (3, 3, 2, 7, base(2, 0, 3))]
     assert all(r.score < 0 for r in out)
+
+
+def test_long_unseen_words_cost_by_their_length(spark):
+    rows = [(1, "the cat"), (2, "漢字" * 200), (3, "漢字" * 400), (4, "漢字" * 800)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string").withColumn("lang", F.lit("x"))
+    for learn in (F.col("doc_id") == 1, F.lit(False)):
+        out = text_likelihood(frame, learn, tokenizer_file("byte_bpe_multi_50k.tiktoken"), "lang").collect()
+        score = {r.row.doc_id: r.score for r in out}
+        assert all(map(math.isfinite, score.values()))
+        assert score[2] < -400 and math.isclose((score[4] - score[3]) / (score[3] - score[2]), 2, rel_tol=0.01)
