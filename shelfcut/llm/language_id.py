@@ -23,7 +23,7 @@ from shelfcut.llm.samples import remainder
 from shelfcut.llm.words import chunks, mix, text_bytes
 
 GRAM = 4
-#: Texts of each language that its sequences are taken from, at most.
+#: Texts of each language that its sequences are taken from, about; all, if there are fewer.
 SAMPLE = 2_000
 #: Sequences kept of each language, and slots for them.
 KEPT, SLOTS, PROBES = 16_384, 1 << 18, 2
@@ -117,8 +117,8 @@ def _widespread(sample: DataFrame, languages: DataFrame) -> DataFrame:
 def fit_languages(texts: DataFrame, usable: Column, text: str = "text", language: str = "lang") -> LanguageFilters:
     """Learn the filters from the ``usable`` texts that have a language.
 
-    At most ``SAMPLE`` texts of each language are read, chosen by a hash of the text.  The
-    filters have the same size for any number of texts; it grows with that of languages.
+    About ``SAMPLE`` texts of each language are drawn where they lie.  The filters have the
+    same size for any number of texts; it grows with that of languages.
     """
     learn = texts.where(usable & F.col(language).isNotNull() & F.col(text).isNotNull()).select(F.col(language).cast("string").alias("name"), F.col(text).cast("string").alias("text"))
     counts = learn.groupBy("name").agg(F.count("*").alias("texts")).orderBy(F.desc("texts"), "name").collect()
@@ -126,8 +126,8 @@ def fit_languages(texts: DataFrame, usable: Column, text: str = "text", language
     slots = np.zeros((SLOTS, len(names) // WORD + 1), dtype=np.int64)
     if names:
         numbered = texts.sparkSession.createDataFrame([(i, row["name"], min(row["texts"], SAMPLE)) for i, row in enumerate(counts)], "language int, name string, texts long")
-        pick = F.row_number().over(Window.partitionBy("name").orderBy(F.xxhash64("text")))
-        sample = learn.withColumn("pick", pick).where(F.col("pick") <= SAMPLE).join(F.broadcast(numbered), "name").select("language", "text")
+        sample = learn.sampleBy("name", {row["name"]: min(1.0, SAMPLE / row["texts"]) for row in counts}, seed=5)
+        sample = sample.join(F.broadcast(numbered), "name").select("language", "text")
 
         def place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
