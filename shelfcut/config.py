@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 
 @dataclass(frozen=True)
@@ -44,9 +44,10 @@ class ModelConfig:
     floor_opening_stock: bool = False
     # Target number of candidate ladders scored together in one NumPy pass.
     candidates_per_chunk: int = 400_000
+    # Candidate ladders that one Spark task scores, about.
+    candidates_per_task: int = 2_000_000
     # Work batches optimised together in one Spark job of the nightly run.
     batches_per_job: int = 64
-    extra: dict = field(default_factory=dict)
 
 
 DEFAULT_CONFIG = ModelConfig()

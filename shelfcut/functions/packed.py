@@ -157,9 +157,3 @@ def curve(name: str) -> Column:
 def curve_valid(name: str) -> Column:
     column, marker, sep, kind, _ = CURVES[name]
     return curve_is_valid(F.col(column), marker, sep, kind)
-
-
-def curve_lookup(entries: Column, k: Column, default: float) -> Column:
-    """Value of key ``k`` in a decoded curve, or the default."""
-    hit = F.filter(entries, lambda e: e["k"] == k)
-    return F.coalesce(F.try_element_at(hit, F.lit(1))["v"], F.lit(default))

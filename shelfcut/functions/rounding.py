@@ -35,6 +35,11 @@ def price_round(a: Column) -> Column:
     return F.when(up, F.ceil(snap(a * 100)) / 100).otherwise(F.floor(snap(a * 100)) / 100)
 
 
+def cents(a: Column) -> Column:
+    """Whole cents, halves up: 12.341 -> 12.34, 12.345 -> 12.35."""
+    return F.floor(F.round(a * 100, 4) + 0.5) / 100
+
+
 def md0(disc: Column) -> Column:
     """Current discount in points, rounded up to a multiple of 5."""
     return (F.ceil(snap(disc * 100) / 5) * 5).cast("int")

@@ -79,23 +79,16 @@ def _taper(md0: Column) -> Column:
     )
 
 
-def guideline_bounds(items: DataFrame, org_rules: DataFrame) -> DataFrame:
-    """Adds ``rule_set``, ``lo`` and ``hi``: the allowed first-cut range.
+RULE_SETS = ("default", "comp1", "comp2")
 
-    ``items`` must carry ``md0``; ``org_rules`` maps an upper-case chain to a
-    rule set (``comp1``, ``comp2``); unmapped chains use ``default``.  The rule
-    table is a fixed handful of rows, so it is broadcast.
-    """
-    rules = F.broadcast(
-        org_rules.select(F.col("org").alias("_rule_org"), F.col("rule_set").alias("_rule_set"))
-    )
-    joined = items.join(rules, F.upper(items["org"]) == F.col("_rule_org"), "left")
+
+def rule_bounds(rule: Column) -> tuple[Column, Column]:
+    """Lowest and highest first cut that a rule set allows an item with ``md0``."""
     md0 = F.col("md0")
     base = F.greatest(md0, F.lit(20))
     not_clearance = F.coalesce(F.col("clearance_flag_final") == 0, F.lit(False))
     egp = F.coalesce(F.col("egp_flag") == 1, F.lit(False)) & not_clearance
     plain = F.coalesce(F.col("egp_flag") == 0, F.lit(False)) & not_clearance
-    rule = F.coalesce(F.col("_rule_set"), F.lit("default"))
 
     comp1_egp_hi = (
         F.when(md0 == 0, 25)
@@ -124,9 +117,23 @@ def guideline_bounds(items: DataFrame, org_rules: DataFrame) -> DataFrame:
         .when(rule == "comp2", _taper(md0))
         .otherwise(base + 20)
     )
-    return joined.withColumns(
-        {"rule_set": rule, "lo": lo.cast("int"), "hi": hi.cast("int")}
-    ).drop("_rule_org", "_rule_set")
+    return lo.cast("int"), hi.cast("int")
+
+
+def guideline_bounds(items: DataFrame, org_rules: DataFrame) -> DataFrame:
+    """Adds ``rule_set``, ``lo`` and ``hi``: the allowed first-cut range.
+
+    ``items`` must carry ``md0``; ``org_rules`` maps an upper-case chain to a
+    rule set (``comp1``, ``comp2``); unmapped chains use ``default``.  The rule
+    table is a fixed handful of rows, so it is broadcast.
+    """
+    rules = F.broadcast(
+        org_rules.select(F.col("org").alias("_rule_org"), F.col("rule_set").alias("_rule_set"))
+    )
+    joined = items.join(rules, F.upper(items["org"]) == F.col("_rule_org"), "left")
+    rule = F.coalesce(F.col("_rule_set"), F.lit("default"))
+    lo, hi = rule_bounds(rule)
+    return joined.withColumns({"rule_set": rule, "lo": lo, "hi": hi}).drop("_rule_org", "_rule_set")
 
 
 def first_cut_range(cfg: ModelConfig = DEFAULT_CONFIG) -> dict[str, Column]:
@@ -168,6 +175,12 @@ def ladder_counts(bounded_items: DataFrame, dim_counts: DataFrame) -> DataFrame:
     )
 
 
+def candidate_total(bounded_items: DataFrame, dim_counts: DataFrame) -> DataFrame:
+    """One row: how many ladders all items have together."""
+    columns = ["md_count", "lo", "hi", "md0", "clearance_flag_final"]
+    return _join_dimension(bounded_items.select(*columns), dim_counts).agg(F.sum("ladders"))
+
+
 def candidate_volume(counts: DataFrame) -> DataFrame:
     """Items, ladders and legit ladders per markdown count."""
     return counts.groupBy("md_count").agg(

@@ -100,7 +100,7 @@ class ItemBlock:
     weeks: np.ndarray  # (n, T)
     stage: np.ndarray  # (n, T) 0-based stage in force
     is_start: np.ndarray  # (n, T)
-    fade: np.ndarray  # (n, T) 1..3 weeks after the latest start
+    fade: np.ndarray  # (n, T) the weeks after the latest start in which its lift fades
     hr: np.ndarray  # (n, T) holiday ratio
     lr: np.ndarray  # (n, T) promotion lift ratio
     pp: np.ndarray  # (n, T) promotion price factor
@@ -112,7 +112,7 @@ class ItemBlock:
     brk_table: np.ndarray | None = None  # (n, width) values, NaN where the curve has no key
 
 
-def item_block(batch: pa.RecordBatch) -> ItemBlock:
+def item_block(batch: pa.RecordBatch, cfg: ModelConfig = DEFAULT_CONFIG) -> ItemBlock:
     n = batch.num_rows
     md_count = _col(batch, "md_count", np.int64, 0)
     starts = _list_to_matrix(batch.column(batch.schema.get_field_index("starts")), MAX_STAGES, _NO_WEEK, np.int64)
@@ -126,7 +126,7 @@ def item_block(batch: pa.RecordBatch) -> ItemBlock:
     is_start = (starts[:, None, :] == weeks[:, :, None]).any(axis=2)
     latest = np.take_along_axis(starts, stage, axis=1)
     since = weeks - latest
-    fade = (since >= 1) & (since <= 3)
+    fade = (since >= 1) & (since <= cfg.fade_weeks)
     hr = _list_to_matrix(batch.column(batch.schema.get_field_index("hr")), t_max, 1.0, np.float64)
     lr = _list_to_matrix(batch.column(batch.schema.get_field_index("lr")), t_max, 1.0, np.float64)
     pp = _list_to_matrix(batch.column(batch.schema.get_field_index("pp")), t_max, 1.0, np.float64)
@@ -208,6 +208,9 @@ def _breakage(block: ItemBlock, item: np.ndarray, tenths: np.ndarray) -> np.ndar
 class Folded:
     final_net: np.ndarray
     peak_net: np.ndarray
+    final_stock: np.ndarray
+    units: np.ndarray
+    revenue: np.ndarray
     weekly: dict | None
 
 
@@ -235,6 +238,7 @@ def fold(block: ItemBlock, item: np.ndarray, cuts: np.ndarray, cfg: ModelConfig
     open_ = block.on_hand[item] - block.predicted[item]
     if cfg.floor_opening_stock:
         open_ = np.maximum(open_, 0.0)
+    first_open = open_.copy()
     prev_open = block.on_hand[item].copy()
     prev_tenths = snapped_tenths(prev_open)
     prev_d = block.disc[item].copy()
@@ -325,7 +329,8 @@ def fold(block: ItemBlock, item: np.ndarray, cuts: np.ndarray, cfg: ModelConfig
         open_[:a] = close
         prev_d[:a] = d
         prev_cents[:a] = cut
-    return Folded(final_net=net, peak_net=peak, weekly=weekly)
+    return Folded(final_net=net, peak_net=peak, final_stock=open_, units=first_open - open_, revenue=tot_rev,
+                  weekly=weekly)
 
 
 # Ladder dimension as arrays: cuts (rows, 5), lengths, first cuts; rows are
@@ -337,15 +342,22 @@ DIM_FIRST = DIM_CUTS[:, 0]
 _DIM_SORT = DIM_LEN * 1000 + DIM_FIRST
 
 
-def candidate_rows(block: ItemBlock, f_lo: np.ndarray, f_hi: np.ndarray, f_pruned: np.ndarray):
-    """Dimension rows of every item: same length, first cut in range, not pruned."""
-    lo_idx = np.searchsorted(_DIM_SORT, block.md_count * 1000 + f_lo, side="left")
-    hi_idx = np.searchsorted(_DIM_SORT, block.md_count * 1000 + f_hi, side="right")
-    counts = np.maximum(hi_idx - lo_idx, 0)
+def candidate_slices(md_count: np.ndarray, f_lo: np.ndarray, f_hi: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each item's ladders (same length, first cut in range) begin in the dimension, and how many there are."""
+    lo_idx = np.searchsorted(_DIM_SORT, md_count * 1000 + f_lo, side="left")
+    hi_idx = np.searchsorted(_DIM_SORT, md_count * 1000 + f_hi, side="right")
+    return lo_idx, np.maximum(hi_idx - lo_idx, 0)
+
+
+def candidate_rows(block: ItemBlock, f_lo: np.ndarray, f_hi: np.ndarray, f_pruned: np.ndarray, start: int = 0,
+                   stop: int | None = None):
+    """Dimension rows of the items ``start`` to ``stop``: same length, first cut in range, not pruned."""
+    lo_idx, counts = (x[start:stop] for x in candidate_slices(block.md_count, f_lo, f_hi))
     total = int(counts.sum())
-    item = np.repeat(np.arange(block.n, dtype=np.int64), counts)
+    item = np.repeat(np.arange(len(counts), dtype=np.int64), counts)
     pos = np.arange(total, dtype=np.int64) - np.repeat(np.cumsum(counts) - counts, counts)
     rows = np.repeat(lo_idx, counts) + pos
+    item += start
     keep = DIM_FIRST[rows] != f_pruned[item]
     return item[keep], rows[keep]
 

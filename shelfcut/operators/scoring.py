@@ -1,14 +1,17 @@
 """Scoring every feasible ladder of every item, and weekly projection.
 
-Items are hash-partitioned by key with an explicit partition count, so the
-CPU-heavy fold is spread evenly over the cluster and AQE does not merge the
-(small) item rows into a few tasks.  Each task expands its items against the
+Items are hash-partitioned by key, with a partition count that follows the
+number of ladders, so the CPU-heavy fold is spread evenly over the cluster and
+AQE does not merge the (small) item rows into a few tasks.  Each task expands its items against the
 rule-derived ladder dimension in memory, so an item's curves are never copied
 once per candidate through a shuffle.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, replace
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -17,7 +20,7 @@ from pyspark.sql import types as T
 
 from shelfcut.config import DEFAULT_CONFIG, ModelConfig
 from shelfcut.operators import recurrence as R
-from shelfcut.operators.ladders import WHATIF_MARGIN, first_cut_range
+from shelfcut.operators.ladders import WHATIF_MARGIN, candidate_total, first_cut_range, ladder_dimension_counts
 
 
 def _wrap(x: Column, weeks_per_year: int) -> Column:
@@ -102,16 +105,7 @@ def kernel_inputs(bounded_items: DataFrame, cfg: ModelConfig = DEFAULT_CONFIG, w
     )
 
 
-SCORE_SCHEMA = T.StructType(
-    [
-        T.StructField("key", T.StringType()),
-        T.StructField("md_count", T.IntegerType()),
-        *[T.StructField(f"md{i}", T.IntegerType()) for i in range(1, 6)],
-        T.StructField("legit", T.BooleanType()),
-        T.StructField("net_rev", T.DoubleType()),
-        T.StructField("peak_net", T.DoubleType()),
-    ]
-)
+SCORE_SCHEMA = "key string, md_count int, ladder array<int>, legit boolean, net_rev double, peak_net double"
 
 
 def _group_max(group: np.ndarray, score: np.ndarray, n_groups: int) -> np.ndarray:
@@ -169,53 +163,120 @@ def what_if_candidates(item: np.ndarray, cuts: np.ndarray, md_count: np.ndarray,
     return keep & (is_opt | first_cut | parallel | lead | top)
 
 
-def _score_batches(batches, cfg: ModelConfig, prefilter: str | None):
-    schema = pa.schema(
-        [(f.name, pa.string() if f.name == "key" else pa.int32() if isinstance(f.dataType, T.IntegerType)
-          else pa.bool_() if isinstance(f.dataType, T.BooleanType) else pa.float64())
-         for f in SCORE_SCHEMA.fields])
+@dataclass
+class Candidates:
+    """Ladders of consecutive items of an Arrow batch.
+
+    Ladders of one item stand together, smallest first; items with a longer season come first.
+    """
+
+    batch: pa.RecordBatch
+    block: R.ItemBlock
+    items: range  # the items concerned, by their row in the batch
+    item: np.ndarray  # for each ladder the row of its item
+    rows: np.ndarray  # and its row in the ladder dimension
+    cfg: ModelConfig
+
+    @property
+    def cuts(self) -> np.ndarray:
+        return R.DIM_CUTS[self.rows]
+
+    @property
+    def first_cut(self) -> np.ndarray:
+        return R.DIM_FIRST[self.rows]
+
+    def within(self, lo: str, hi: str) -> np.ndarray:
+        """Ladders whose first cut lies within two columns of their item."""
+        low, high = R._col(self.batch, lo, np.int64, 0), R._col(self.batch, hi, np.int64, -1)
+        return (self.first_cut >= low[self.item]) & (self.first_cut <= high[self.item])
+
+    def season(self, elasticity: float = 1.0, detail: bool = False) -> R.Folded:
+        """Run the season for every ladder, with price elasticity multiplied by a factor."""
+        block = self.block if elasticity == 1 else replace(self.block, pe=self.block.pe * elasticity)
+        return R.fold(block, self.item, self.cuts, self.cfg, detail)
+
+    def best(self, net: np.ndarray, allowed: np.ndarray | None = None) -> np.ndarray:
+        """For each of ``items`` its best ladder among the allowed ones, or -1.
+
+        Nets are compared as 32-bit floats; ties go to the smallest ladder.
+        """
+        out = np.full(len(self.items), -1)
+        use = np.arange(len(net)) if allowed is None else np.flatnonzero(allowed)
+        if len(use):
+            score, item = net[use].astype(np.float32), self.item[use]
+            starts = np.flatnonzero(np.diff(item, prepend=-1))
+            top = np.flatnonzero(score == np.repeat(np.maximum.reduceat(score, starts), np.diff(np.append(starts, len(use)))))
+            top = top[np.diff(item[top], prepend=-1) != 0]
+            out[item[top] - self.items.start] = use[top]
+        return out
+
+    def only(self, which: np.ndarray) -> Candidates:
+        """Some of the ladders, given in their present order."""
+        return replace(self, item=self.item[which], rows=self.rows[which])
+
+    def column(self, name: str, which: np.ndarray) -> pa.Array:
+        """A column of the batch for the items of some ladders."""
+        return self.batch.column(self.batch.schema.get_field_index(name)).take(pa.array(self.item[which]))
+
+    def ladders(self, which: np.ndarray) -> pa.Array:
+        """Some ladders as lists of cuts."""
+        return ladder_lists(self.rows[which])
+
+
+def ladder_lists(rows: np.ndarray) -> pa.Array:
+    """Ladders of the dimension as lists of cuts; a row of -1 is no ladder."""
+    sizes = np.where(rows >= 0, R.DIM_LEN[rows], 0)
+    used = np.arange(R.MAX_STAGES) < sizes[:, None]
+    ends = pa.array(np.append(0, np.cumsum(sizes)), pa.int32(), mask=np.append(rows < 0, False))
+    return pa.ListArray.from_arrays(ends, pa.array(R.DIM_CUTS[rows][used], pa.int32()))
+
+
+def candidates(batches: Iterable[pa.RecordBatch], cfg: ModelConfig = DEFAULT_CONFIG, lo: str = "f_lo",
+               hi: str = "f_hi") -> Iterator[Candidates]:
+    """The ladders of all items, built for a few items at a time.
+
+    ``lo`` and ``hi`` name the columns that bound the first cut.  At most
+    ``candidates_per_chunk`` ladders exist at once, or those of one item.
+    """
     for batch in batches:
         if batch.num_rows == 0:
             continue
-        block = R.item_block(batch)
-        f_lo = R._col(batch, "f_lo", np.int64, 0)
-        f_hi = R._col(batch, "f_hi", np.int64, -1)
-        f_pruned = R._col(batch, "f_pruned", np.int64, -1)
-        lo = R._col(batch, "lo", np.int64, 0)
-        hi = R._col(batch, "hi", np.int64, -1)
-        item, rows = R.candidate_rows(block, f_lo, f_hi, f_pruned)
-        per_item = np.bincount(item, minlength=block.n)
-        bounds = np.concatenate([[0], np.cumsum(per_item)])
-        keys = batch.column(batch.schema.get_field_index("key"))
-        for s, e in R.item_chunks(per_item, cfg.candidates_per_chunk):
-            c_item = item[bounds[s]:bounds[e]]
-            c_rows = rows[bounds[s]:bounds[e]]
-            order = np.argsort(-block.horizon[c_item], kind="stable")
-            c_item = c_item[order]
-            c_rows = c_rows[order]
-            cuts = R.DIM_CUTS[c_rows]
-            res = R.fold(block, c_item, cuts, cfg)
-            first = cuts[:, 0]
-            legit = (first >= lo[c_item]) & (first <= hi[c_item])
-            if prefilter is None or len(c_item) == 0:
-                idx = np.arange(len(c_item))
-            else:
-                idx = np.nonzero(what_if_candidates(c_item, cuts, block.md_count, res.final_net, legit, block.n,
-                                                    WHATIF_MARGIN, exact=prefilter == "depth"))[0]
-            cols = [
-                keys.take(pa.array(c_item[idx])),
-                pa.array(block.md_count[c_item[idx]].astype(np.int32)),
-                *[pa.array(cuts[idx, i].astype(np.int32)) for i in range(5)],
-                pa.array(legit[idx]),
-                pa.array(res.final_net[idx]),
-                pa.array(res.peak_net[idx]),
-            ]
-            yield pa.RecordBatch.from_arrays(cols, schema=schema)
+        block = R.item_block(batch, cfg)
+        low, high, pruned = R._col(batch, lo, np.int64, 0), R._col(batch, hi, np.int64, -1), R._col(batch, "f_pruned", np.int64, -1)
+        _, counts = R.candidate_slices(block.md_count, low, high)
+        for start, stop in R.item_chunks(counts, cfg.candidates_per_chunk):
+            item, rows = R.candidate_rows(block, low, high, pruned, start, stop)
+            order = np.argsort(-block.horizon[item], kind="stable")
+            yield Candidates(batch, block, range(start, stop), item[order], rows[order], cfg)
+
+
+def _score_batches(batches, cfg: ModelConfig, prefilter: str | None):
+    for chunk in candidates(batches, cfg):
+        res, cuts, legit = chunk.season(), chunk.cuts, chunk.within("lo", "hi")
+        if prefilter is None or len(cuts) == 0:
+            idx = np.arange(len(cuts))
+        else:
+            idx = np.nonzero(what_if_candidates(chunk.item, cuts, chunk.block.md_count, res.final_net.astype(np.float32), legit,
+                                                chunk.block.n, WHATIF_MARGIN, exact=prefilter == "depth"))[0]
+        yield pa.RecordBatch.from_arrays(
+            [chunk.column("key", idx), chunk.column("md_count", idx), chunk.ladders(idx), pa.array(legit[idx]),
+             pa.array(res.final_net[idx]), pa.array(res.peak_net[idx])],
+            names=["key", "md_count", "ladder", "legit", "net_rev", "peak_net"])
+
+
+def scoring_tasks(inputs: DataFrame, cfg: ModelConfig = DEFAULT_CONFIG) -> int:
+    """Number of tasks that leaves each about ``candidates_per_task`` ladders.
+
+    It counts the ladders first, so ``inputs`` should be cheap to read twice.
+    """
+    spark = inputs.sparkSession
+    total = candidate_total(inputs, ladder_dimension_counts(spark)).first()[0] or 0
+    return max(spark.sparkContext.defaultParallelism * 2, -(-total // cfg.candidates_per_task))
 
 
-def scoring_partitions(df: DataFrame) -> int:
-    sc = df.sparkSession.sparkContext
-    return max(sc.defaultParallelism * 4, 8)
+def spread(inputs: DataFrame, cfg: ModelConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Deal items over tasks, since ladders cost far more than the items' bytes suggest."""
+    return inputs.repartition(scoring_tasks(inputs, cfg), "key")
 
 
 def score_ladders(inputs: DataFrame, cfg: ModelConfig = DEFAULT_CONFIG, prefilter: str | None = None) -> DataFrame:
@@ -226,13 +287,7 @@ def score_ladders(inputs: DataFrame, cfg: ModelConfig = DEFAULT_CONFIG, prefilte
     ladders whose first cut lies within the what-if margin of the item's
     optimum; ``"scenarios"`` keeps only ladders a what-if scenario can pick.
     """
-    parts = inputs.repartition(scoring_partitions(inputs), "key")
-    scored = parts.mapInArrow(lambda it: _score_batches(it, cfg, prefilter), SCORE_SCHEMA)
-    return scored.select(
-        "key", "md_count",
-        F.slice(F.array(*[F.col(f"md{i}") for i in range(1, 6)]), 1, F.col("md_count")).alias("ladder"),
-        "legit", "net_rev", "peak_net",
-    )
+    return spread(inputs, cfg).mapInArrow(lambda it: _score_batches(it, cfg, prefilter), SCORE_SCHEMA)
 
 
 WEEKLY_FIELDS = [
@@ -249,7 +304,7 @@ def _project_batches(batches, cfg: ModelConfig, carry: list[str], schema: T.Stru
     for batch in batches:
         if batch.num_rows == 0:
             continue
-        block = R.item_block(batch)
+        block = R.item_block(batch, cfg)
         ladders = R._list_to_matrix(batch.column(batch.schema.get_field_index("ladder")), R.MAX_STAGES, 0, np.int64)
         item = np.arange(block.n, dtype=np.int64)
         order = np.argsort(-block.horizon, kind="stable")

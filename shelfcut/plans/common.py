@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcut.config import DEFAULT_CONFIG, ModelConfig
-from shelfcut.operators import ladders, snapshot
+from shelfcut.operators import ladders, snapshot, studies
+from shelfcut.session import run_path
 from shelfcut.sources import tables
 
 
@@ -24,3 +25,20 @@ def valid_items(spark: SparkSession, tables_dir: str, cfg: ModelConfig = DEFAULT
 def bounded_items(spark: SparkSession, tables_dir: str, cfg: ModelConfig = DEFAULT_CONFIG) -> DataFrame:
     """Valid items with guideline bounds."""
     return ladders.guideline_bounds(valid_items(spark, tables_dir, cfg), tables.read_org_rules(spark, tables_dir))
+
+
+def saved(spark: SparkSession, rows: DataFrame, name: str) -> DataFrame:
+    """Write a table that a job reads more than once, and read it back."""
+    path = run_path(spark, name)
+    rows.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def saved_items(spark: SparkSession, tables_dir: str, cfg: ModelConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Valid items with guideline bounds, decoded once."""
+    return saved(spark, bounded_items(spark, tables_dir, cfg), "items")
+
+
+def study_items(spark: SparkSession, tables_dir: str, cfg: ModelConfig = DEFAULT_CONFIG) -> DataFrame:
+    """What the studies of recommended ladders need of each valid item, worked out once."""
+    return saved(spark, studies.study_inputs(bounded_items(spark, tables_dir, cfg), cfg), "study_items")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfcut.config import DEFAULT_CONFIG, ModelConfig
 from shelfcut.operators import (batches, decode, dimensions, elasticity, ladders, profiling, projection,
-                                reports, rollups, scenarios, scoring, snapshot, whatif)
+                                reports, rollups, scenarios, scoring, snapshot, studies, whatif)
 from shelfcut.plans import common
 from shelfcut.session import run_path, stage_path
 from shelfcut.sources import tables
@@ -110,17 +110,20 @@ def fiscal_weeks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def score_ladders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Final and peak net revenue of every feasible ladder of every valid item."""
-    b = common.bounded_items(spark, tables_dir, CFG)
-    return scoring.score_ladders(scoring.kernel_inputs(b, CFG), CFG)
+    return scoring.score_ladders(_scoring_items(spark, tables_dir), CFG)
+
+
+def _scoring_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return common.saved(spark, scoring.kernel_inputs(common.bounded_items(spark, tables_dir, CFG), CFG), "scoring_items")
 
 
 def _near_optimum(spark: SparkSession, tables_dir: str, prefilter: str = "scenarios") -> DataFrame:
-    b = common.bounded_items(spark, tables_dir, CFG)
-    return scoring.score_ladders(scoring.kernel_inputs(b, CFG), CFG, prefilter=prefilter)
+    return scoring.score_ladders(_scoring_items(spark, tables_dir), CFG, prefilter=prefilter)
 
 
 def optimal_ladder(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return scenarios.optimal_ladder(_near_optimum(spark, tables_dir))
+    """Best legit ladder of every valid item and its final net revenue."""
+    return studies.optimal_ladders(_scoring_items(spark, tables_dir), CFG)
 
 
 def ladder_depths(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -209,7 +212,7 @@ PROJECTION_CARRY = ["key", "ladder", "md_count", "depth", "legit", "is_optimum",
 
 
 def projected_weeks(spark: SparkSession, tables_dir: str, cfg: ModelConfig = CFG) -> DataFrame:
-    b = common.bounded_items(spark, tables_dir, cfg)
+    b = common.saved_items(spark, tables_dir, cfg)
     sel = scenarios.selected_ladders(scenarios.tag_ladders(
         scoring.score_ladders(scoring.kernel_inputs(b, cfg), cfg, prefilter="scenarios"), cfg))
     inputs = projection.projection_inputs(sel, b, cfg)
@@ -510,8 +513,8 @@ def optimal_depth_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     One row per (org, h2, step), step = optimum's first cut minus the current
     discount in points (md0): items and their summed optimal net revenue.
     """
-    b = common.bounded_items(spark, tables_dir, CFG)
-    best = scenarios.optimal_ladder(scoring.score_ladders(scoring.kernel_inputs(b, CFG), CFG, prefilter="scenarios"))
+    b = common.saved_items(spark, tables_dir, CFG)
+    best = studies.optimal_ladders(scoring.kernel_inputs(b, CFG), CFG)
     j = best.join(b.select("key", F.upper("org").alias("org"), "h2", "md0"), "key")
     return j.groupBy("org", "h2", (F.col("ladder")[0] - F.col("md0")).alias("step")).agg(
         F.count(F.lit(1)).alias("items"), F.sum("net_rev").alias("net_rev"))

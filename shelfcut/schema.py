@@ -54,7 +54,6 @@ HISTORY_COLUMNS = [n for n, _ in HISTORY_FIELDS]
 
 # The exported snapshot carries every history column except the landing time.
 SNAPSHOT_FIELDS = [(n, t) for n, t in HISTORY_FIELDS if n != "loaded_at"]
-SNAPSHOT_SCHEMA = T.StructType([T.StructField(n, t, True) for n, t in SNAPSHOT_FIELDS])
 SNAPSHOT_COLUMNS = [n for n, _ in SNAPSHOT_FIELDS]
 
 # Numbers the optimiser cannot do without.

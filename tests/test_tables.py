@@ -9,9 +9,9 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from shelfcut.operators import batches, decode, dimensions, ladders, profiling, reports, rollups, snapshot, whatif
+from shelfcut.operators import batches, decode, dimensions, forecasts, ladders, profiling, reports, rollups, snapshot, whatif
 from shelfcut.streaming import history as streaming
-from shelfcut.plans import jobs
+from shelfcut.plans import jobs, planning
 
 ORACLES = {
     "run_gate": (snapshot.ELIGIBLE_ROWS_SQL, jobs.run_gate, []),
@@ -49,6 +49,7 @@ ORACLES = {
     "stream_current_position": (rollups.CURRENT_POSITION_SQL, jobs.stream_current_position, rollups.ROLLABLE),
     "hierarchy_labels": (dimensions.HIERARCHY_LABELS_SQL, jobs.hierarchy_labels, ["org", "h1", "h2", "h3", "h4"]),
     "pad_missing_orgs": (reports.MISSING_STYLE_PADDING_SQL, jobs.pad_missing_orgs, None),
+    "forecast_accuracy": (forecasts.FORECAST_ACCURACY_SQL, planning.forecast_accuracy, ["org", "h2"]),
     "promo_load": (profiling.PROMO_LOAD_SQL, jobs.promo_load, ["org", "week"]),
     "current_report": (reports.CURRENT_REPORT_SQL, jobs.current_report,
                        ["org", "business", "division", "line_cat", "cls_subcat", "season", "store_grp", "plan_id"]),
