@@ -75,23 +75,6 @@ def calendar_out_week(md_week: Column, md_count: Column, missing: int = 1000) ->
     return F.coalesce(F.try_element_at(calendar_weeks(md_week), md_count + 1), F.lit(missing))
 
 
-def calendar_is_valid(md_week: Column, md_count: Column) -> Column:
-    """Decodable, with an out week, strictly increasing starts and out week >= last start."""
-    weeks = calendar_weeks(md_week)
-    starts = F.slice(weeks, 1, md_count)
-    out = F.try_element_at(weeks, md_count + 1)
-    increasing = F.forall(
-        F.sequence(F.lit(1), md_count),
-        lambda i: (i == 1) | (F.element_at(starts, i) > F.element_at(starts, i - 1)),
-    )
-    return (
-        calendar_is_decodable(md_week, md_count)
-        & (F.size(weeks) >= md_count + 1)
-        & increasing
-        & (out >= F.element_at(starts, md_count))
-    )
-
-
 def depth_factor_values(high_disc_fact: Column) -> Column:
     """Factors of the first 16 tokens (NULL entries where a token does not parse)."""
     toks = F.slice(tokens_after(high_disc_fact, "hd"), 1, len(DEPTH_CUTS))
@@ -152,8 +135,3 @@ def keyed_curve(text: Column, marker: str, sep: str, kind: str) -> Column:
 def curve(name: str) -> Column:
     column, marker, sep, kind, _ = CURVES[name]
     return keyed_curve(F.col(column), marker, sep, kind)
-
-
-def curve_valid(name: str) -> Column:
-    column, marker, sep, kind, _ = CURVES[name]
-    return curve_is_valid(F.col(column), marker, sep, kind)

@@ -9,11 +9,13 @@ array has a fixed upper size.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcut.config import DEFAULT_CONFIG, ModelConfig
-from shelfcut.operators import scoring
+from shelfcut.operators import scenarios, scoring, whatif
 
 MAX_STAGES = 5
 
@@ -21,17 +23,33 @@ MAX_STAGES = 5
 ITEM_ATTRIBUTES = ["org", "plan_name", "store_grp", "season_cd", "h1", "h2", "h3", "h4"]
 
 
-def projection_inputs(selected: DataFrame, bounded_items: DataFrame, cfg: ModelConfig = DEFAULT_CONFIG) -> DataFrame:
+#: What a projected ladder keeps of its tags and its item.
+CARRY = ["key", "ladder", "md_count", "depth", "legit", "is_optimum", "scenario1", "scenario2", "scenario3", "slots",
+         *[f"item_{c}" for c in ITEM_ATTRIBUTES], "ib", "cost", "sal_value", "reg_price", "disc"]
+
+
+def projection_inputs(selected: DataFrame, bounded_items: DataFrame, cfg: ModelConfig = DEFAULT_CONFIG,
+                      extra: Sequence[str] = ()) -> DataFrame:
     """Selected ladders joined to the item attributes the fold and the reports need."""
     attributes = [F.col(c).alias(f"item_{c}") for c in ITEM_ATTRIBUTES]
-    attributes.append(F.coalesce(F.col("initial_buy"), F.lit(0.0)).alias("ib"))
+    attributes += [F.coalesce(F.col("initial_buy"), F.lit(0.0)).alias("ib"), *[F.col(c) for c in extra]]
     items = scoring.kernel_inputs(bounded_items, cfg, with_cost=True, attributes=attributes).drop("md_count")
     return selected.join(items, "key")
 
 
-def project(inputs: DataFrame, carry: list[str], cfg: ModelConfig = DEFAULT_CONFIG) -> DataFrame:
-    """One row per selected ladder and week (see ``scoring.WEEKLY_FIELDS``)."""
-    return scoring.project_weeks(inputs, carry, cfg)
+def project_items(items: DataFrame, cfg: ModelConfig = DEFAULT_CONFIG, extra: Sequence[str] = ()) -> DataFrame:
+    """Weekly rows of the optimum and every what-if ladder of saved, bounded items.
+
+    ``extra`` names further item columns to keep.  One row per selected ladder and week
+    (see ``scoring.WEEKLY_FIELDS``).
+    """
+    inputs = scoring.kernel_inputs(items, cfg)
+    tasks = scoring.scoring_tasks(inputs, cfg)
+    tagged = scenarios.tag_ladders(scoring.score_ladders(inputs, cfg, prefilter="scenarios", tasks=tasks), cfg)
+    selected = whatif.with_slots(scenarios.selected_ladders(tagged), cfg)
+    # Both sides are dealt by key into as many tasks as the scoring had: the fold is work, not bytes.
+    joined = projection_inputs(selected.repartition(tasks, "key"), items.repartition(tasks, "key"), cfg, extra)
+    return scoring.project_weeks(joined, [*CARRY, *extra], cfg)
 
 
 def _stage_sum(s: int, c: str) -> Column:
@@ -42,8 +60,7 @@ def _stage_last(s: int, c: str) -> Column:
     return F.max_by(F.when(F.col("stage") == s, F.col(c)), F.when(F.col("stage") == s, F.col("week")))
 
 
-def summarise(weekly: DataFrame, group: list[str], cfg: ModelConfig = DEFAULT_CONFIG,
-              keys: tuple[str, ...] = ("key", "ladder")) -> DataFrame:
+def summarise(weekly: DataFrame, extra: Sequence[str] = (), with_weeks: bool = True) -> DataFrame:
     """Per group (one projected ladder): padded stages, season totals, weekly series.
 
     Stage i (1..5): revenue, cmd, cost and units summed over its weeks; margin
@@ -54,14 +71,12 @@ def summarise(weekly: DataFrame, group: list[str], cfg: ModelConfig = DEFAULT_CO
 
     Season: final and peak (>= 0) net revenue, final stock, salvage, total
     cost of sold and unsold units, summed weekly margin, final margin
-    (final net - total cost).
+    (final net - total cost).  ``with_weeks`` keeps the weekly series too.
     """
     # Group on the ladder's identity only; the other columns are constant per
     # ladder and ride along, which keeps the grouping key small.
-    carried = [c for c in group if c not in keys]
-    aggs = [F.first(c).alias(c) for c in carried]
-    if "md_count" not in group:
-        aggs.append(F.max("md_count").alias("md_count"))
+    keys = ("key", "ladder")
+    aggs = [F.first(c).alias(c) for c in (*CARRY, *extra) if c not in keys]
     aggs += [
         F.max_by("net", "week").alias("final_net"),
         F.greatest(F.lit(0.0), F.max("net")).alias("peak_net"),
@@ -70,13 +85,14 @@ def summarise(weekly: DataFrame, group: list[str], cfg: ModelConfig = DEFAULT_CO
         F.sum("margin").alias("tot_margin"),
         F.sum("units").alias("tot_units"),
         F.sum("cmd").alias("tot_cmd"),
-        F.array_sort(
+    ]
+    if with_weeks:
+        aggs.append(F.array_sort(
             F.collect_list(
                 F.struct("week", "stage", "cut", "revenue", "margin", "cmd", "closing", "margin_rate",
                          "cost_of_sales", "units", "demand", "price")
             )
-        ).alias("weeks"),
-    ]
+        ).alias("weeks"))
     for s in range(1, MAX_STAGES + 1):
         wos = F.when(F.col("demand") > 0, F.col("closing") / F.col("demand")).otherwise(F.lit(0.0))
         aggs += [
@@ -111,14 +127,15 @@ def summarise(weekly: DataFrame, group: list[str], cfg: ModelConfig = DEFAULT_CO
         )
     stage_cols = [c for s in range(1, MAX_STAGES + 1) for c in
                   (f"s{s}_rev", f"s{s}_cmd", f"s{s}_cost", f"s{s}_units", f"s{s}_price", f"s{s}_oh", f"s{s}_wos")]
-    return g.withColumn("stages", F.array(*stages)).drop(*stage_cols)
+    return g.withColumn("stages", F.array(*stages)).drop(*stage_cols).withColumns(season_columns())
 
 
-def season_columns(unit_cost: Column, salvage_value: Column) -> dict[str, Column]:
+def season_columns() -> dict[str, Column]:
+    total_cost = F.col("sold_cost") + F.col("final_oh") * F.col("cost")
     return {
-        "salvage": salvage_value * F.col("final_oh"),
-        "tot_cost": F.col("sold_cost") + F.col("final_oh") * unit_cost,
-        "gma_final": F.col("final_net") - (F.col("sold_cost") + F.col("final_oh") * unit_cost),
+        "salvage": F.col("sal_value") * F.col("final_oh"),
+        "tot_cost": total_cost,
+        "gma_final": F.col("final_net") - total_cost,
     }
 
 

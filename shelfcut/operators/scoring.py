@@ -274,12 +274,13 @@ def scoring_tasks(inputs: DataFrame, cfg: ModelConfig = DEFAULT_CONFIG) -> int:
     return max(spark.sparkContext.defaultParallelism * 2, -(-total // cfg.candidates_per_task))
 
 
-def spread(inputs: DataFrame, cfg: ModelConfig = DEFAULT_CONFIG) -> DataFrame:
+def spread(inputs: DataFrame, cfg: ModelConfig = DEFAULT_CONFIG, tasks: int | None = None) -> DataFrame:
     """Deal items over tasks, since ladders cost far more than the items' bytes suggest."""
-    return inputs.repartition(scoring_tasks(inputs, cfg), "key")
+    return inputs.repartition(tasks or scoring_tasks(inputs, cfg), "key")
 
 
-def score_ladders(inputs: DataFrame, cfg: ModelConfig = DEFAULT_CONFIG, prefilter: str | None = None) -> DataFrame:
+def score_ladders(inputs: DataFrame, cfg: ModelConfig = DEFAULT_CONFIG, prefilter: str | None = None,
+                  tasks: int | None = None) -> DataFrame:
     """End-of-season net revenue of every feasible ladder of every item.
 
     ``inputs`` comes from :func:`kernel_inputs`.  ``prefilter`` trims rows in
@@ -287,7 +288,7 @@ def score_ladders(inputs: DataFrame, cfg: ModelConfig = DEFAULT_CONFIG, prefilte
     ladders whose first cut lies within the what-if margin of the item's
     optimum; ``"scenarios"`` keeps only ladders a what-if scenario can pick.
     """
-    return spread(inputs, cfg).mapInArrow(lambda it: _score_batches(it, cfg, prefilter), SCORE_SCHEMA)
+    return spread(inputs, cfg, tasks).mapInArrow(lambda it: _score_batches(it, cfg, prefilter), SCORE_SCHEMA)
 
 
 WEEKLY_FIELDS = [

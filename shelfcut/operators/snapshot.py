@@ -150,27 +150,6 @@ def with_reject_reason(df: DataFrame, cfg: ModelConfig = DEFAULT_CONFIG) -> Data
     return decode_packed(df).withColumn("reason", decoded_reason(cfg))
 
 
-def reject_reason(cfg: ModelConfig = DEFAULT_CONFIG) -> Column:
-    """Self-contained reason expression for a single row (decodes in place)."""
-    md_count = F.col("md_count")
-    any_null = F.lit(False)
-    for c in REQUIRED_NUMBERS:
-        any_null = any_null | F.col(c).isNull()
-    lift_entries = packed.curve_entries(F.col("fwk_extra_percent_off"), "fwk", "E", "int")
-    curves_ok = packed.depth_factors_valid(F.col("high_disc_fact"))
-    for name in packed.CURVES:
-        curves_ok = curves_ok & packed.curve_valid(name)
-    zero_lift = F.exists(lift_entries, lambda e: e["v"] == 0)
-    return (
-        F.when(md_count.isNull() | (md_count < 1) | (md_count > cfg.max_markdowns), F.lit("md_count"))
-        .when(any_null, F.lit("null_number"))
-        .when((F.col("disc") < 0) | (F.col("disc") >= 1), F.lit("disc"))
-        .when(~packed.calendar_is_valid(F.col("md_week"), md_count), F.lit("calendar"))
-        .when(~curves_ok | zero_lift, F.lit("curve"))
-        .when(md0_of(F.col("disc")) > 90, F.lit("no_ladder"))
-    )
-
-
 def item_rejects(latest: DataFrame, cfg: ModelConfig = DEFAULT_CONFIG) -> DataFrame:
     """Latest snapshots that cannot be optimised, with the first failing reason."""
     return (

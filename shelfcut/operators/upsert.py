@@ -1,106 +1,85 @@
-"""Keyed item tables kept up to date by merges.
+"""Keyed item tables kept up to date by merges, without rewriting what is there.
 
-The table is Parquet, partitioned by a hash bucket of ``key``.  A merge reads
-only the buckets its rows touch, keeps per key the newest row (newest
-run_date, then latest loaded_at), and rewrites just those buckets with
-dynamic partition overwrite; untouched buckets are never rewritten.  The
-merged buckets are checkpointed first, which cuts the lineage back to the
-files being replaced.
-
-Merging is idempotent: a row that is not newer than the stored one for its
-key changes nothing, so replaying a batch or a week is harmless.
+A table is a folder with one partition per merge, which holds the merge's newest row of
+each key.  Readers choose the newest row among all merges.  So a merge writes only its
+own rows, never touches files of other merges, and merging the same rows again replaces
+its partition by an equal one.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shelfcut.operators.snapshot import row_fingerprint
-from shelfcut.session import storage_root
 from shelfcut.sources import fs
 
-DEFAULT_BUCKETS = 64
+#: Column that names the merge a row came with.
+MERGE = "merge"
+
+
+def _newest_first(rows: DataFrame, *partition: str) -> Window:
+    """Newest run_date, then latest loaded_at; rows still tied in a fixed order."""
+    columns = [c for c in rows.columns if c != MERGE]
+    return Window.partitionBy(*partition).orderBy(F.desc("run_date"), F.desc("loaded_at"), row_fingerprint(rows.select(*columns)))
+
+
+def newest(rows: DataFrame, *partition: str) -> DataFrame:
+    """The newest row of each group."""
+    return rows.withColumn("_nth", F.row_number().over(_newest_first(rows, *partition))).where("_nth = 1").drop("_nth")
+
 
+def merge_rows(path: str, rows: DataFrame, merge: Column) -> None:
+    """Merge rows into the table at ``path``; ``merge`` tells which merge each belongs to."""
+    (newest(rows.withColumn(MERGE, merge), MERGE, "key").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(MERGE).parquet(path))
 
-def bucket_of(buckets: int):
-    return F.pmod(F.xxhash64("key"), F.lit(buckets)).cast("int")
 
+def read_merges(spark: SparkSession, path: str, schema: T.StructType, merge_type: str = "bigint") -> DataFrame:
+    """All rows of a table with the merge each came with; none if nothing was merged yet."""
+    whole = T.StructType([*schema.fields, *T.StructType.fromDDL(f"{MERGE} {merge_type}").fields])
+    return spark.read.schema(whole).parquet(path) if fs.exists(spark, path) else spark.createDataFrame([], whole)
+
+
+def read_newest(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The table as merged so far: one row per key."""
+    return newest(read_merges(spark, path, schema), "key").drop(MERGE)
+
+
+def merge_weeks(spark: SparkSession, path: str, history: DataFrame) -> None:
+    """Merge every weekly snapshot that isn't in the table yet, or has changed since.
+
+    Each run_date is a merge of its own.  Merges don't touch each other, so a backlog of
+    weeks is written in one job, with the result of one merge after the other.
+    """
+    rows = F.sum(F.xxhash64(*history.columns).cast("decimal(38,0)"))
+    weeks = {str(r[0]): f"{r[1]} {r[2]}" for r in history.groupBy("run_date").agg(F.count("*"), rows).collect()}
+    todo = [week for week, content in weeks.items() if fs.read_text(spark, f"{path}/_merged/{week}") != content]
+    if todo:
+        wanted = F.broadcast(spark.createDataFrame([(week,) for week in todo], f"{MERGE} string"))
+        week = F.col("run_date").cast("string")
+        merge_rows(path, history.join(wanted, week == wanted[MERGE], "left_semi"), week)
+    for week in todo:
+        fs.write_text(spark, f"{path}/_merged/{week}", weeks[week])
 
-def _newest(rows: DataFrame) -> DataFrame:
-    cols = rows.columns
-    w = Window.partitionBy("key").orderBy(F.col("run_date").desc(), F.col("loaded_at").desc(), F.col("_tie").desc())
-    return (
-        rows.withColumn("_tie", row_fingerprint(rows.select(*cols)))
-        .withColumn("_rn", F.row_number().over(w))
-        .where("_rn = 1")
-        .drop("_rn", "_tie")
-    )
 
+def read_tracked(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """One row per key of a table of weekly merges, with its first run_date and number of snapshots."""
+    rows = read_merges(spark, path, schema, "string").drop(MERGE)
+    every = Window.partitionBy("key")
+    return newest(rows.withColumns({"first_run_date": F.min("run_date").over(every), "snapshots": F.count("*").over(every)}), "key")
 
-def merge_latest(spark: SparkSession, path: str, rows: DataFrame, buckets: int = DEFAULT_BUCKETS,
-                 track_snapshots: bool = False, changes: bool = False):
-    """Merge ``rows`` (history-shaped) into the keyed table at ``path``.
 
-    With ``track_snapshots`` the table also keeps ``first_run_date`` and
-    ``snapshots`` (distinct run_dates merged per key); rows must then come in
-    run_date order, one or more whole run_dates at a time.
+def changes(incoming: DataFrame, stored: DataFrame) -> DataFrame:
+    """What merging ``incoming`` changes: rows that become the newest of their key, and those they replace.
 
-    With ``changes`` it returns ``(replaced, replacing)``: the stored rows
-    that lost to newer ones and the rows that took their place (new keys have
-    no replaced row), both saved before the table is rewritten.
+    ``sign`` is 1 for the former and -1 for the latter.  Both inputs have one row per key.
     """
-    spark.sparkContext.getCheckpointDir() or storage_root(spark)
-    cols = rows.columns
-    replaced = replacing = None
-    incoming = rows.withColumn("bucket", bucket_of(buckets))
-    if track_snapshots:
-        dates = incoming.groupBy("key").agg(
-            F.min("run_date").alias("_first"), F.countDistinct("run_date").alias("_dates"),
-        )
-        incoming = _newest(incoming).join(dates, "key")
-    else:
-        incoming = _newest(incoming)
-    if fs.exists(spark, path):
-        touched = incoming.select("bucket").distinct()
-        stored = spark.read.parquet(path).join(F.broadcast(touched), "bucket", "left_semi")
-        stored_ver = stored.select(
-            "key", F.col("run_date").alias("_s_date"), F.col("loaded_at").alias("_s_loaded"),
-            *([F.col("snapshots").alias("_s_snaps"), F.col("first_run_date").alias("_s_first")]
-              if track_snapshots else []),
-        )
-        newer = incoming.join(stored_ver, "key", "left").where(
-            F.col("_s_date").isNull()
-            | (F.col("run_date") > F.col("_s_date"))
-            | ((F.col("run_date") == F.col("_s_date")) & (F.col("loaded_at") > F.col("_s_loaded")) & F.lit(
-                not track_snapshots))
-        )
-        if track_snapshots:
-            newer = newer.withColumns({
-                "first_run_date": F.coalesce(F.least("_s_first", "_first"), F.col("_first")),
-                "snapshots": (F.coalesce(F.col("_s_snaps"), F.lit(0)) + F.col("_dates")).cast("bigint"),
-            })
-        newer = newer.drop("_s_date", "_s_loaded", "_s_snaps", "_s_first", "_first", "_dates")
-        kept = stored.join(newer.select("key"), "key", "left_anti")
-        merged = kept.unionByName(newer.select(*kept.columns))
-        if changes:
-            replaced = stored.join(newer.select("key"), "key", "left_semi").select(*cols).checkpoint()
-            replacing = newer.select(*cols).checkpoint()
-    else:
-        if track_snapshots:
-            incoming = incoming.withColumns({
-                "first_run_date": F.col("_first"), "snapshots": F.col("_dates").cast("bigint"),
-            }).drop("_first", "_dates")
-        merged = incoming
-        if changes:
-            replaced = spark.createDataFrame([], rows.schema)
-            replacing = incoming.select(*cols).checkpoint()
-    out_cols = cols + (["first_run_date", "snapshots"] if track_snapshots else []) + ["bucket"]
-    merged = merged.select(*out_cols).checkpoint()
-    (merged.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket").parquet(path))
-    return (replaced, replacing) if changes else None
-
-
-def read_keyed(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).drop("bucket")
+    own = incoming.columns
+    touched = stored.join(incoming.select("key"), "key", "left_semi").select(*own, F.lit(-1).alias("sign"))
+    both = incoming.withColumn("sign", F.lit(1)).unionByName(touched)
+    # Of equal rows the stored one stays, so a repeated row changes nothing.
+    order = Window.partitionBy("key").orderBy(F.desc("run_date"), F.desc("loaded_at"), row_fingerprint(incoming), "sign")
+    whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return both.withColumn("_winner", F.first("sign").over(whole)).where("_winner = 1").drop("_winner")

@@ -57,17 +57,42 @@ def slot_labels(df: DataFrame, cfg: ModelConfig = DEFAULT_CONFIG) -> DataFrame:
     return df.withColumns({"scenario_type": t, "scenario_id": i, "slot": slot})
 
 
+def with_slots(selected: DataFrame, cfg: ModelConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Adds ``slots``: one bit for each what-if slot that a ladder stands for.
+
+    These are the slots it fills and, for the optimum, all that no ladder of the item fills.
+    """
+    def bit(scenario: int, fits: Column) -> Column:
+        slot = F.lit(0)
+        for s, d, _, _, n in slot_table(cfg):
+            if s == scenario:
+                slot = F.when(F.col("depth") == d, F.lit(1 << n)).otherwise(slot)
+        return F.when(fits, slot).otherwise(0)
+
+    fills = F.lit(0)
+    for scenario, fits in _accepted().items():
+        fills = fills.bitwiseOR(bit(scenario, fits))
+    every = (1 << len(slot_table(cfg))) - 1
+    taken = F.bit_or("slots").over(Window.partitionBy("key"))
+    return selected.withColumn("slots", fills).withColumn(
+        "slots", F.when(F.col("is_optimum"), F.col("slots").bitwiseOR(F.lit(every).bitwiseXOR(taken))).otherwise(F.col("slots")))
+
+
+def slots_of(mask: Column, cfg: ModelConfig = DEFAULT_CONFIG) -> Column:
+    """The (scenario, depth) of every slot in a set of :func:`with_slots`."""
+    each = F.array(*[F.struct(F.lit(s).alias("scenario"), F.lit(d).alias("depth"), F.lit(1 << n).alias("bit")) for s, d, _, _, n in slot_table(cfg)])
+    return F.filter(each, lambda slot: mask.bitwiseAND(slot["bit"]) != 0)
+
+
+def _accepted() -> dict[int, Column]:
+    """Which scenarios take a ladder, by its flags."""
+    s1, s2, s3 = F.col("scenario1"), F.col("scenario2"), F.col("scenario3")
+    return {0: F.col("is_optimum"), 1: s1 & ~s2, 2: s2 & ~s1, 3: s3 & ~(s1 & s2)}
+
+
 def match_scenarios(projected: DataFrame) -> DataFrame:
     """One row per slot a projected ladder fills: (key, scenario, depth) plus its figures."""
-    s1, s2, s3 = F.col("scenario1"), F.col("scenario2"), F.col("scenario3")
-    fills = F.array_compact(
-        F.array(
-            F.when(F.col("is_optimum"), F.lit(0)),
-            F.when(s1 & ~s2, F.lit(1)),
-            F.when(s2 & ~s1, F.lit(2)),
-            F.when(s3 & ~(s1 & s2), F.lit(3)),
-        )
-    )
+    fills = F.array_compact(F.array(*[F.when(fits, F.lit(scenario)) for scenario, fits in _accepted().items()]))
     return projected.withColumn("scenario", F.explode(fills))
 
 

@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 
 from shelfcut.config import DEFAULT_CONFIG, ModelConfig
 from shelfcut.operators import (batches, decode, dimensions, elasticity, ladders, profiling, projection,
-                                reports, rollups, scenarios, scoring, snapshot, studies, whatif)
+                                reports, rollups, scenarios, scoring, snapshot, studies, upsert, whatif)
 from shelfcut.plans import common
-from shelfcut.session import run_path, stage_path
+from shelfcut.schema import HISTORY_SCHEMA
+from shelfcut.session import lasting_path, run_path, stage_path
 from shelfcut.sources import tables
+from shelfcut.streaming import history as streaming
 
 CFG = DEFAULT_CONFIG
 
@@ -68,10 +70,9 @@ def item_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def work_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Items by work tier and batch, written as one partition per tier and batch."""
-    b = batches.assign_work_tiers(common.latest(spark, tables_dir), CFG)
+    """Whole items by work tier and batch, each a partition of its own."""
     path = stage_path(spark, "work_batches")
-    b.write.mode("overwrite").partitionBy("tier", "batch").parquet(path)
+    batches.assign_work_tiers(common.latest(spark, tables_dir), CFG).write.mode("overwrite").partitionBy("tier", "batch").parquet(path)
     return spark.read.parquet(path).select("key", "md_count", "tier", F.col("batch").cast("bigint"))
 
 
@@ -206,22 +207,12 @@ def scenario_slots_standin(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- projection and what-if
 
-PROJECTION_CARRY = ["key", "ladder", "md_count", "depth", "legit", "is_optimum", "scenario1", "scenario2",
-                    "scenario3", "item_org", "item_plan_name", "item_store_grp", "item_season_cd", "item_h1",
-                    "item_h2", "item_h3", "item_h4", "ib", "cost", "sal_value", "reg_price", "disc"]
-
-
 def projected_weeks(spark: SparkSession, tables_dir: str, cfg: ModelConfig = CFG) -> DataFrame:
-    b = common.saved_items(spark, tables_dir, cfg)
-    sel = scenarios.selected_ladders(scenarios.tag_ladders(
-        scoring.score_ladders(scoring.kernel_inputs(b, cfg), cfg, prefilter="scenarios"), cfg))
-    inputs = projection.projection_inputs(sel, b, cfg)
-    return projection.project(inputs, PROJECTION_CARRY, cfg)
+    return projection.project_items(common.saved_items(spark, tables_dir, cfg), cfg)
 
 
-def projected_summary(weekly: DataFrame) -> DataFrame:
-    s = projection.summarise(weekly, PROJECTION_CARRY)
-    return s.withColumns(projection.season_columns(F.col("cost"), F.col("sal_value")))
+def projected_ladders(spark: SparkSession, tables_dir: str, with_weeks: bool = True) -> DataFrame:
+    return projection.summarise(projected_weeks(spark, tables_dir), with_weeks=with_weeks)
 
 
 def project_weeks(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -233,27 +224,27 @@ def project_weeks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stage_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return projection.stage_metrics(projected_summary(projected_weeks(spark, tables_dir)), ["key", "ladder"])
+    return projection.stage_metrics(projected_ladders(spark, tables_dir), ["key", "ladder"])
 
 
 def pad_stages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return projection.pad_stages(projected_summary(projected_weeks(spark, tables_dir)), ["key", "ladder"])
+    return projection.pad_stages(projected_ladders(spark, tables_dir), ["key", "ladder"])
 
 
 def season_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    s = projected_summary(projected_weeks(spark, tables_dir))
+    s = projected_ladders(spark, tables_dir)
     return s.select("key", "ladder", "final_net", "peak_net", "final_oh", "salvage", "tot_cost", "tot_margin",
                     "gma_final")
 
 
 def whatif_projection(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Projected ladders, written per work batch to a folder of this run's own."""
-    summary = projected_summary(projected_weeks(spark, tables_dir))
-    tiers = batches.assign_work_tiers(common.latest(spark, tables_dir), CFG).select("key", "tier", "batch")
-    out = summary.join(tiers, "key")
-    path = run_path(spark, "whatif_projection")
-    out.write.partitionBy("tier", "batch").parquet(path)
-    return spark.read.parquet(path)
+    """Projected ladders, appended batch by batch to a table that lasts; finished batches are not done again."""
+    from shelfcut.plans import nightly
+
+    history, rules = common.history(spark, tables_dir), tables.read_org_rules(spark, tables_dir)
+    root = stage_path(spark, "whatif_projection", nightly.run_identity(history, rules, CFG))
+    work = nightly.write_batches(spark, snapshot.latest_snapshot(history), root, CFG)
+    return nightly.project_batches(spark, work, rules, root, CFG)
 
 
 FIGURES = ["ladder", "md_count", "legit", "final_net", "peak_net", "final_oh", "salvage", "tot_cost", "tot_margin",
@@ -268,14 +259,14 @@ def scenario_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def whatif_table(spark: SparkSession, tables_dir: str, cfg: ModelConfig = CFG) -> DataFrame:
     """19 filled slots per item with their projected figures."""
-    summary = projected_summary(projected_weeks(spark, tables_dir, cfg))
+    summary = projection.summarise(projected_weeks(spark, tables_dir, cfg))
     grid = whatif.scenario_grid(common.valid_items(spark, tables_dir, cfg), cfg)
     matched = whatif.match_scenarios(summary)
     return whatif.impute_scenarios(grid, matched, FIGURES)
 
 
 def match_scenarios(spark: SparkSession, tables_dir: str) -> DataFrame:
-    summary = projected_summary(projected_weeks(spark, tables_dir))
+    summary = projected_ladders(spark, tables_dir)
     return whatif.match_scenarios(summary).select(
         "key", "scenario", "depth", "ladder", "scenario1", "scenario2", "scenario3", "peak_net", "final_net")
 
@@ -290,9 +281,9 @@ def scenario_completion(spark: SparkSession, tables_dir: str) -> DataFrame:
     return whatif_table(spark, tables_dir).drop("weeks")
 
 
-def report_rows(whatif_rows: DataFrame) -> DataFrame:
-    """What-if rows with the report columns: upper-case chain, lower-case store group."""
-    return whatif_rows.select(
+def report_rows(rows: DataFrame) -> DataFrame:
+    """Projected rows with the report columns: upper-case chain, lower-case store group."""
+    return rows.select(
         "*",
         F.upper("item_org").alias("org"), F.col("item_season_cd").alias("season_cd"),
         F.col("item_h1").alias("h1"), F.col("item_h2").alias("h2"), F.col("item_h3").alias("h3"),
@@ -360,28 +351,35 @@ def current_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def weekly_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rollups.weekly_metrics_raw(explode_weeks(spark, tables_dir))
+    return rollups.weekly_metrics_raw(report_rows(projected_weeks(spark, tables_dir)))
+
+
+def _saved_latest(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Newest rows and bounded valid items, each worked out once for a whole report."""
+    latest = common.saved(spark, common.latest(spark, tables_dir), "latest")
+    items = ladders.guideline_bounds(snapshot.valid_items(latest, CFG), tables.read_org_rules(spark, tables_dir))
+    return latest, common.saved(spark, items, "items")
 
 
 def weekly_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    latest = common.latest(spark, tables_dir)
-    return reports.weekly_report(explode_weeks(spark, tables_dir), latest,
+    latest, items = _saved_latest(spark, tables_dir)
+    return reports.weekly_report(report_rows(projection.project_items(items, CFG)), latest,
                                  tables.read_placeholders(spark, tables_dir, "weekly"), CFG)
 
 
 def markdown_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rollups.markdown_metrics_raw(report_rows(whatif_table(spark, tables_dir)))
+    return rollups.markdown_metrics_raw(report_rows(projected_ladders(spark, tables_dir, with_weeks=False)))
 
 
 def unpivot_stages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    wide = rollups.markdown_metrics_raw(report_rows(whatif_table(spark, tables_dir)))
+    wide = rollups.markdown_metrics_raw(report_rows(projected_ladders(spark, tables_dir, with_weeks=False)))
     return rollups.unpivot_stages(wide, [*rollups.MARKDOWN_FIXED, *rollups.ROLLABLE])
 
 
 def markdown_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    latest = common.latest(spark, tables_dir)
-    return reports.markdown_report(report_rows(whatif_table(spark, tables_dir)), latest,
-                                   tables.read_placeholders(spark, tables_dir, "markdown"), CFG)
+    latest, items = _saved_latest(spark, tables_dir)
+    projected = projection.summarise(projection.project_items(items, CFG), with_weeks=False)
+    return reports.markdown_report(report_rows(projected), latest, tables.read_placeholders(spark, tables_dir, "markdown"), CFG)
 
 
 # ---------------------------------------------------------------- profiling and analytics
@@ -446,49 +444,33 @@ def snapshot_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def snapshot_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge every weekly snapshot, oldest first, into a keyed item table."""
-    from shelfcut.operators import upsert
-
-    hist = common.history(spark, tables_dir)
-    path = run_path(spark, "snapshot_upsert")
-    dates = [r[0] for r in hist.select("run_date").distinct().orderBy("run_date").collect()]
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    for run_date in dates:
-        upsert.merge_latest(spark, path, hist.where(F.col("run_date") == F.lit(run_date)),
-                            buckets=buckets, track_snapshots=True)
-    return upsert.read_keyed(spark, path)
+    """Merge weekly snapshots into a lasting item table; a later call merges only what is new."""
+    path = lasting_path(spark, "item_table", tables_dir)
+    upsert.merge_weeks(spark, path, common.history(spark, tables_dir))
+    return upsert.read_tracked(spark, path, HISTORY_SCHEMA)
 
 
 # ---------------------------------------------------------------- streaming
+# Each stream has a folder for every source, so a later call goes on from the last one.
 
 def stream_latest_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from shelfcut.streaming import history as sh
-
-    base = run_path(spark, "stream_latest_snapshot")
-    return sh.stream_latest_snapshot(spark, sh.history_stream(spark, tables_dir), f"{base}/table", f"{base}/checkpoint")
+    folder = lasting_path(spark, "stream_latest_snapshot", tables_dir)
+    return streaming.stream_latest_snapshot(spark, streaming.history_stream(spark, tables_dir), folder)
 
 
 def stream_run_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from shelfcut.streaming import history as sh
-
-    base = run_path(spark, "stream_run_gate")
-    return sh.stream_run_gate(spark, sh.history_stream(spark, tables_dir), f"{base}/table", f"{base}/checkpoint", CFG)
+    folder = lasting_path(spark, "stream_run_gate", tables_dir)
+    return streaming.stream_run_gate(spark, streaming.history_stream(spark, tables_dir), folder, CFG)
 
 
 def stream_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from shelfcut.streaming import history as sh
-
-    base = run_path(spark, "stream_quarantine")
-    return sh.stream_quarantine(spark, sh.history_stream(spark, tables_dir), f"{base}/quarantine",
-                                f"{base}/accepted", f"{base}/checkpoint", CFG)
+    folder = lasting_path(spark, "stream_quarantine", tables_dir)
+    return streaming.stream_quarantine(spark, streaming.history_stream(spark, tables_dir), folder, CFG)
 
 
 def stream_current_position(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from shelfcut.streaming import history as sh
-
-    base = run_path(spark, "stream_current_position")
-    return sh.stream_current_position(spark, sh.history_stream(spark, tables_dir), f"{base}/table",
-                                      f"{base}/state", f"{base}/metrics", f"{base}/checkpoint", CFG)
+    folder = lasting_path(spark, "stream_current_position", tables_dir)
+    return streaming.stream_current_position(spark, streaming.history_stream(spark, tables_dir), folder, CFG)
 
 
 def feed_export(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -527,7 +509,7 @@ def plan_sellthrough_outlook(spark: SparkSession, tables_dir: str) -> DataFrame:
     projected = 1 - sum(final stock) / sum(initial_buy), initial_buy NULL counted as 0;
     plus the summed projected net revenue (final) and the item count.
     """
-    summary = projected_summary(projected_weeks(spark, tables_dir)).where("is_optimum")
+    summary = projected_ladders(spark, tables_dir).where("is_optimum")
     b = common.bounded_items(spark, tables_dir, CFG).select("key", "on_hand")
     j = summary.join(b, "key")
     g = j.groupBy(F.col("item_plan_name").alias("plan_name")).agg(

@@ -7,6 +7,7 @@ without that setting gets a fresh private folder of its own.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -36,6 +37,11 @@ def stage_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([storage_root(spark), "stages", *parts])
 
 
+def lasting_path(spark: SparkSession, name: str, source: str) -> str:
+    """Location of a table that outlives a call: the same for every call over one source."""
+    return stage_path(spark, name, hashlib.sha256(source.rstrip("/").encode()).hexdigest()[:16])
+
+
 def run_path(spark: SparkSession, *parts: str) -> str:
     """A new location that no earlier run has used."""
     return "/".join([storage_root(spark), "runs", *parts, uuid.uuid4().hex])

@@ -1,31 +1,30 @@
 """Streaming intake of history rows.
 
-Rows arrive in any batching and order.  Every sink is replay-safe, so a
-restart from the checkpoint neither loses nor double-applies rows:
-
-* latest snapshot: each micro-batch is merged into a keyed table where the
-  newest row per key wins (an idempotent merge);
-* run gate: a streaming aggregation per run_date, whose running totals live
-  in the state store of the checkpoint; the (small) complete result replaces
-  the output table each batch;
-* quarantine: each micro-batch's failing rows are written as the partition of
-  that batch id, so a replayed batch rewrites, never duplicates;
-* current position: the keyed latest table is merged; the rows a batch
-  replaced are subtracted from, and their replacements added to, a small
-  state of sums at the finest hierarchy grain (its size follows the
-  hierarchy, not the number of items); the 12 grouping sets are expanded from
-  that state.  Counts of non-NULL and non-zero terms keep NULL sums and zero
-  denominators exact despite the subtractions.
+Rows arrive in any batching and order.  A job keeps everything in one folder: its
+checkpoint and the tables it feeds.  Started again over that folder it goes on where it
+stopped; a batch that is replayed finds what it wrote before and writes the same again:
+
+* latest snapshot: each batch is a merge of its own into a keyed table, and readers
+  choose the newest row per key;
+* run gate: a streaming aggregation per run_date, whose running totals live in the
+  checkpoint; the (small) complete result replaces the output table;
+* quarantine: failing and accepted rows of a batch are partitions of that batch;
+* current position: a batch's change to the sums at the finest hierarchy grain is worked
+  out against the merges of earlier batches only, so it doesn't matter which of its two
+  tables a stopped batch had written.  The changes add up to a state whose size follows
+  the hierarchy, and the 12 grouping sets are expanded from that.  Counts of non-NULL and
+  non-zero terms keep NULL sums and zero denominators exact despite the subtractions.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shelfcut.config import DEFAULT_CONFIG, ModelConfig
 from shelfcut.operators import rollups, snapshot, upsert
-from shelfcut.schema import HISTORY_SCHEMA
+from shelfcut.schema import HISTORY_COLUMNS, HISTORY_SCHEMA
 from shelfcut.sources import fs
 
 
@@ -35,9 +34,8 @@ def history_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger:
     reader = spark.readStream.schema(HISTORY_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if fs.is_dir(spark, path):
-        return reader.parquet(path)
-    return reader.option("pathGlobFilter", "plan_history.parquet").parquet(tables_dir)
+    files = reader.parquet(path) if fs.is_dir(spark, path) else reader.option("pathGlobFilter", "plan_history.parquet").parquet(tables_dir)
+    return files.select(*HISTORY_COLUMNS)  # folders may add columns of their own
 
 
 def _run(stream_writer, checkpoint: str) -> None:
@@ -45,70 +43,76 @@ def _run(stream_writer, checkpoint: str) -> None:
     q.awaitTermination()
 
 
-def stream_latest_snapshot(spark: SparkSession, stream: DataFrame, table: str, checkpoint: str,
-                           buckets: int = upsert.DEFAULT_BUCKETS) -> DataFrame:
+def stream_latest_snapshot(spark: SparkSession, stream: DataFrame, folder: str) -> DataFrame:
+    """Each item's newest snapshot so far."""
+    table = f"{folder}/table"
+
     def apply(batch: DataFrame, batch_id: int) -> None:
-        upsert.merge_latest(spark, table, batch, buckets)
+        upsert.merge_rows(table, batch, F.lit(batch_id))
 
-    _run(stream.writeStream.foreachBatch(apply), checkpoint)
-    return upsert.read_keyed(spark, table)
+    _run(stream.writeStream.foreachBatch(apply), f"{folder}/checkpoint")
+    return upsert.read_newest(spark, table, HISTORY_SCHEMA)
 
 
-def stream_run_gate(spark: SparkSession, stream: DataFrame, table: str, checkpoint: str,
-                    cfg: ModelConfig = DEFAULT_CONFIG) -> DataFrame:
+def stream_run_gate(spark: SparkSession, stream: DataFrame, folder: str, cfg: ModelConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Rows and eligible rows per run_date so far."""
     counts = stream.groupBy("run_date").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count(F.when(F.col("md_count") <= cfg.max_markdowns, 1)).alias("eligible_rows"),
     )
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table)
+        batch.write.mode("overwrite").parquet(f"{folder}/table")
+
+    _run(counts.writeStream.outputMode("complete").foreachBatch(apply), f"{folder}/checkpoint")
+    return spark.read.parquet(f"{folder}/table")
+
 
-    _run(counts.writeStream.outputMode("complete").foreachBatch(apply), checkpoint)
-    return spark.read.parquet(table)
+def _write_batch(rows: DataFrame, batch_id: int, path: str) -> None:
+    (rows.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("batch_id").parquet(path))
 
 
-def stream_quarantine(spark: SparkSession, stream: DataFrame, quarantine: str, accepted: str, checkpoint: str,
-                      cfg: ModelConfig = DEFAULT_CONFIG) -> DataFrame:
+def stream_quarantine(spark: SparkSession, stream: DataFrame, folder: str, cfg: ModelConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Rows that cannot be optimised, with the first reason; see :func:`accepted_rows` for the others."""
+
     def apply(batch: DataFrame, batch_id: int) -> None:
-        checked = batch.withColumn("reason", snapshot.reject_reason(cfg)).withColumn("batch_id", F.lit(batch_id))
-        checked = checked.checkpoint()
-        (checked.where(F.col("reason").isNotNull()).select("key", "run_date", "loaded_at", "reason", "batch_id")
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
-         .parquet(quarantine))
-        (checked.where(F.col("reason").isNull()).drop("reason")
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
-         .parquet(accepted))
+        checked = snapshot.with_reject_reason(batch, cfg).select(*batch.columns, "reason").checkpoint()
+        _write_batch(checked.where("reason is not null").select("key", "run_date", "loaded_at", "reason"), batch_id, f"{folder}/quarantine")
+        _write_batch(checked.where("reason is null").drop("reason"), batch_id, f"{folder}/accepted")
 
-    _run(stream.writeStream.foreachBatch(apply), checkpoint)
-    if not fs.exists(spark, quarantine):
-        return spark.createDataFrame([], "key string, run_date date, loaded_at timestamp, reason string")
-    return spark.read.parquet(quarantine).select("key", "run_date", "loaded_at", "reason")
+    _run(stream.writeStream.foreachBatch(apply), f"{folder}/checkpoint")
+    return _read_batches(spark, f"{folder}/quarantine", "key string, run_date date, loaded_at timestamp, reason string")
 
 
-POSITION_KEYS = ["org", "season_cd", *rollups.ROLLABLE]
+def _read_batches(spark: SparkSession, path: str, schema: str | T.StructType) -> DataFrame:
+    nothing = spark.createDataFrame([], schema)
+    return spark.read.schema(nothing.schema).parquet(path).select(*nothing.columns) if fs.exists(spark, path) else nothing
 
 
-def position_delta(replaced: DataFrame, replacing: DataFrame, cfg: ModelConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Signed finest-grain sums: replacing rows count +1, replaced rows -1."""
+def accepted_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows that the quarantine job let pass, unchanged."""
+    return _read_batches(spark, f"{folder}/accepted", HISTORY_SCHEMA)
 
-    def signed(rows: DataFrame, sign: float) -> DataFrame:
-        r = rollups.current_rows(rows, cfg.max_markdowns)
-        cols = [F.lit(int(sign)).alias("items")]
-        for m, term in rollups.CURRENT_TERMS.items():
-            v = term()
-            cols += [
-                (F.coalesce(v, F.lit(0.0)) * sign).alias(f"{m}_v"),
-                F.when(v.isNotNull(), F.lit(int(sign))).otherwise(F.lit(0)).alias(f"{m}_n"),
-                F.when(v.isNotNull() & (v != 0), F.lit(int(sign))).otherwise(F.lit(0)).alias(f"{m}_nz"),
-            ]
-        return r.select(*POSITION_KEYS, *cols)
 
-    return signed(replacing, 1.0).unionByName(signed(replaced, -1.0))
+POSITION_KEYS = ["org", "season_cd", *rollups.ROLLABLE]
+
+
+def position_delta(changed: DataFrame, cfg: ModelConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Signed sums at the finest grain of rows that came (``sign`` 1) or went (-1)."""
+    sums = {"items": F.sum("sign")}
+    for m, term in rollups.CURRENT_TERMS.items():
+        v = term()
+        sums |= {
+            f"{m}_v": F.sum(F.coalesce(v, F.lit(0.0)) * F.col("sign")),
+            f"{m}_n": F.sum(F.when(v.isNotNull(), F.col("sign")).otherwise(0)),
+            f"{m}_nz": F.sum(F.when(v != 0, F.col("sign")).otherwise(0)),
+        }
+    return rollups.current_rows(changed, cfg.max_markdowns).groupBy(*POSITION_KEYS).agg(*[v.alias(k) for k, v in sums.items()])
 
 
 def _fold_state(rows: DataFrame) -> DataFrame:
-    measures = [c for c in rows.columns if c not in POSITION_KEYS]
+    measures = [c for c in rows.columns if c not in (*POSITION_KEYS, "batch_id")]
     return rows.groupBy(*POSITION_KEYS).agg(*[F.sum(c).alias(c) for c in measures]).where(F.col("items") > 0)
 
 
@@ -122,19 +126,22 @@ def position_metrics(state: DataFrame) -> DataFrame:
     return rollups.current_metrics_labelled(rollups.current_ratios(r))
 
 
-def stream_current_position(spark: SparkSession, stream: DataFrame, table: str, state: str, metrics: str,
-                            checkpoint: str, cfg: ModelConfig = DEFAULT_CONFIG,
-                            buckets: int = upsert.DEFAULT_BUCKETS) -> DataFrame:
+def stream_current_position(spark: SparkSession, stream: DataFrame, folder: str, cfg: ModelConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Current-position metrics over the newest snapshots so far."""
+    table, deltas = f"{folder}/table", f"{folder}/changes"
+
     def apply(batch: DataFrame, batch_id: int) -> None:
-        replaced, replacing = upsert.merge_latest(spark, table, batch, buckets, changes=True)
-        delta = position_delta(replaced, replacing, cfg)
-        merged = delta if not fs.exists(spark, state) else spark.read.parquet(state).unionByName(delta)
-        folded = _fold_state(merged).checkpoint()
-        folded.write.mode("overwrite").parquet(state)
-        position_metrics(spark.read.parquet(state)).write.mode("overwrite").parquet(metrics)
-
-    _run(stream.writeStream.foreachBatch(apply), checkpoint)
-    return spark.read.parquet(metrics)
+        earlier = upsert.read_merges(spark, table, HISTORY_SCHEMA).where(F.col(upsert.MERGE) < batch_id).drop(upsert.MERGE)
+        incoming = upsert.newest(batch, "key")
+        stored = upsert.newest(earlier.join(incoming.select("key"), "key", "left_semi").select(*earlier.columns), "key")
+        _write_batch(position_delta(upsert.changes(incoming, stored), cfg), batch_id, deltas)
+        upsert.merge_rows(table, batch, F.lit(batch_id))
+
+    _run(stream.writeStream.foreachBatch(apply), f"{folder}/checkpoint")
+    if not fs.exists(spark, deltas):
+        nothing = upsert.changes(spark.createDataFrame([], HISTORY_SCHEMA), spark.createDataFrame([], HISTORY_SCHEMA))
+        return position_metrics(_fold_state(position_delta(nothing, cfg)))
+    return position_metrics(_fold_state(spark.read.parquet(deltas)))
 
 
 # The same results stated in DuckDB SQL over the raw tables (views named after them); the tests compare.

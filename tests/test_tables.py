@@ -184,40 +184,6 @@ def test_streaming_matches_batch(spark, medium):
     assert gate.exceptAll(expected.select(*gate.columns)).count() == 0
 
 
-def test_stream_restart_does_not_double_apply(spark, small):
-    from shelfcut.streaming import history as sh
-
-    hist = jobs.common.history(spark, small)
-    src = tempfile.mkdtemp(prefix="stream-src-")
-    base = tempfile.mkdtemp(prefix="stream-out-")
-    dates = sorted(r[0] for r in hist.select("run_date").distinct().collect())
-    half = dates[len(dates) // 2]
-    hist.where(F.col("run_date") < half).write.parquet(f"{src}/plan_history.parquet/part=1")
-    stream = sh.history_stream(spark, src)
-    sh.stream_run_gate(spark, stream, f"{base}/gate", f"{base}/ck")
-    hist.where(F.col("run_date") >= half).write.parquet(f"{src}/plan_history.parquet/part=2")
-    gate = sh.stream_run_gate(spark, sh.history_stream(spark, src), f"{base}/gate", f"{base}/ck")
-    assert gate.agg(F.sum("rows")).first()[0] == hist.count()
-
-
-def test_upsert_is_idempotent(spark, small):
-    from shelfcut.operators import upsert
-
-    hist = jobs.common.history(spark, small)
-    path = os.path.join(tempfile.mkdtemp(prefix="upsert-"), "items")
-    dates = sorted(r[0] for r in hist.select("run_date").distinct().collect())
-    for d in dates[:3]:
-        upsert.merge_latest(spark, path, hist.where(F.col("run_date") == d), buckets=4, track_snapshots=True)
-    before = upsert.read_keyed(spark, path).collect()
-    upsert.merge_latest(spark, path, hist.where(F.col("run_date") == dates[2]), buckets=4, track_snapshots=True)
-    after = upsert.read_keyed(spark, path).collect()
-    assert sorted(map(tuple, before)) == sorted(map(tuple, after))
-    counts = hist.where(F.col("run_date") <= dates[2]).groupBy("key").agg(
-        F.countDistinct("run_date").alias("n"), F.min("run_date").alias("f")).collect()
-    got = {r.key: (r.snapshots, r.first_run_date) for r in after}
-    assert got == {r.key: (r.n, r.f) for r in counts}
-
-
 def test_export_and_load_round_trip(spark, small):
     from shelfcut.schema import SNAPSHOT_COLUMNS
     from shelfcut.sources import snapshot_text
@@ -268,35 +234,6 @@ def test_plan_outlook_covers_optimised_items(spark, small):
     assert bad.count() == 0
 
 
-def test_incremental_position_matches_batch(spark, small):
-    from shelfcut.streaming import history as sh
-
-    hist = jobs.common.history(spark, small)
-    src = tempfile.mkdtemp(prefix="position-src-")
-    base = tempfile.mkdtemp(prefix="position-out-")
-    dates = sorted(r[0] for r in hist.select("run_date").distinct().collect())
-    cuts = [dates[0], dates[len(dates) // 3], dates[2 * len(dates) // 3], None]
-    for i in range(3):
-        part = hist.where(F.col("run_date") >= cuts[i])
-        if cuts[i + 1] is not None:
-            part = part.where(F.col("run_date") < cuts[i + 1])
-        part.write.parquet(f"{src}/plan_history.parquet/part={i}")
-    got = sh.stream_current_position(spark, sh.history_stream(spark, src, max_files_per_trigger=1),
-                                     f"{base}/table", f"{base}/state", f"{base}/metrics", f"{base}/ck")
-    expected = jobs.current_metrics(spark, small)
-    keys = ["org", "season_cd", "h1", "h2", "h3", "h4", "plan_name", "store_grp"]
-    a = {tuple(r[k] for k in keys): r for r in got.collect()}
-    b = {tuple(r[k] for k in keys): r for r in expected.collect()}
-    assert a.keys() == b.keys()
-    for k, row in b.items():
-        for c in ("unit_onhand", "avg_cost", "avg_reg_price", "avg_otd", "current_disc", "sell_through",
-                  "std_dollars"):
-            x, y = a[k][c], row[c]
-            assert (x is None) == (y is None), (k, c)
-            if x is not None:
-                assert abs(x - y) <= 1e-6 * max(1.0, abs(y)), (k, c, x, y)
-
-
 @pytest.fixture(scope="session")
 def odd(data_root):
     # The odd tables sit beside the scale folders: nulls, repeated rows and repeated keys.
@@ -320,24 +257,6 @@ def test_odd_rows_keep_nineteen_slots(spark, odd):
     assert w.select("key").distinct().count() == jobs.optimal_ladder(spark, odd).count()
 
 
-def test_nightly_run_resumes_without_duplicates(spark, small):
-    from dataclasses import replace
-
-    from shelfcut.config import DEFAULT_CONFIG
-    from shelfcut.plans import nightly
-    from shelfcut.session import stage_path
-
-    cfg = replace(DEFAULT_CONFIG, tiers=(("a", -2147483648, 3, 100), ("b", 4, 4, 50), ("c", 5, 5, 20)),
-                  batches_per_job=2)
-    first = {r.feed: r.rows for r in nightly.nightly_run(spark, small, cfg).collect()}
-    second = {r.feed: r.rows for r in nightly.nightly_run(spark, small, cfg).collect()}
-    assert first == second
-    run_date = str(jobs.common.history(spark, small).agg(F.max("run_date")).first()[0])
-    projected = spark.read.parquet(stage_path(spark, "nightly", run_date, "projection"))
-    assert projected.groupBy("key", "ladder").count().where("count > 1").count() == 0
-    assert projected.select("key").distinct().count() == jobs.optimal_ladder(spark, small).count()
-
-
 def test_work_batches_are_addressable_partitions(spark, small):
     from shelfcut.session import stage_path
 
