@@ -7,6 +7,8 @@ always share an anchor, though only 4 of 13 positions are hashed.  Anchors that
 more than once are then extended: all windows around them are hashed in full, and every
 window but the first of its kind marks its words.
 
+Of equal texts only the first is searched: every window of the others starts earlier there.
+
 Positions are compared by document id, then position.  Documents that share an id are
 ordered by their text and told apart by a copy number in the high bits of ``place``.
 """
@@ -134,14 +136,25 @@ def remove_repeats(
     is left, joined by single spaces or with ``keep_layout`` as it stood.  ``order``
     names an integer column; a null there comes first.  Null and empty texts have no
     words, and texts of fewer than 20 words lose none.  Of repeated rows the first
-    stays.  Windows are compared by 64-bit hashes.
+    stays.  Windows and texts are compared by 64-bit hashes.
     """
-    of_one_id = Window.partitionBy("k").orderBy(F.xxhash64("text"))
-    documents = frame.select(
-        carried(frame, carry), F.coalesce(frame[order].cast("long"), F.lit(-(1 << 63))).alias("k"), frame[text].cast("string").alias("text")
-    ).withColumn("copy", F.row_number().over(of_one_id))
+    text_hash = F.xxhash64("text")
+    # Rows without an id get one below all others, by text, so that they don't meet under one key.
+    key = F.coalesce("id", F.lit(-(1 << 63)) + F.shiftrightunsigned(text_hash, 2))
+    texts = frame.select(
+        carried(frame, carry), frame[order].cast("long").alias("id"), frame[text].cast("string").alias("text")
+    ).select("row", key.alias("k"), "text")
+    firsts = texts.groupBy(text_hash.alias("text_hash")).agg(F.min("k").alias("k")).groupBy("k").agg(F.collect_list("text_hash").alias("firsts"))
+    of_one_id = Window.partitionBy("k").orderBy("text_hash")
+    documents = (
+        texts.withColumn("text_hash", text_hash)
+        .withColumns({"copy": F.row_number().over(of_one_id), "repeats": F.lag("text_hash").over(of_one_id).eqNullSafe(F.col("text_hash"))})
+        .join(firsts, "k", "left")
+        .withColumn("original", F.coalesce(F.array_contains("firsts", F.col("text_hash")), F.lit(False)) & ~F.col("repeats"))
+        .select("row", "k", "text", "copy", "original")
+    )
 
-    anchors = documents.mapInArrow(anchor_rows, "h long, k long, place long, n int")
+    anchors = documents.where("original").mapInArrow(anchor_rows, "h long, k long, place long, n int")
     repeated = (
         anchors.withColumn("n", F.sum("n").over(Window.partitionBy("h")))
         .where("n > 1").groupBy("k").agg(F.collect_list("place").alias("places"))
@@ -156,7 +169,8 @@ def remove_repeats(
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in chunks(batches):
             words = split_words(part.column("text"))
-            gone = _marked(part, words, "places", 0, WINDOW - 1)
+            copied = ~part.column("original").to_numpy(zero_copy_only=False) & (words.counts >= WINDOW)
+            gone = _marked(part, words, "places", 0, WINDOW - 1) | copied[words.owner()]
             n_removed = np.diff(np.append(0, np.cumsum(gone))[words.first])
             kept = cut_texts(words, gone, keep_layout)
             yield _rows(row=part.column("row"), n_words=words.counts, n_removed=n_removed, kept=kept)

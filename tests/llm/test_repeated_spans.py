@@ -58,3 +58,11 @@ def test_repeated_ids_nulls_and_clashing_names(spark):
 
 def test_empty_table(spark):
     assert remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_rows_without_id_come_first(spark):
+    passage = " ".join(f"w{i}" for i in range(25))
+    rows = [(None, passage, 1), (None, passage, 1), (None, "other " + passage, 1), (-5, passage, 2), (-5, "more " + passage, 2)]
+    out = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string, k int"), carry=("k",)).select("row.k", "n_removed").collect()
+    assert sorted(r.n_removed for r in out if r.k == 1) == [0, 25, 25]
+    assert [r.n_removed for r in out if r.k == 2] == [25, 25]
