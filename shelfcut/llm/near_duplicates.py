@@ -169,9 +169,10 @@ def links_of_block(percent: int):
 def near_duplicates(frame: DataFrame, text: str = "text", order: str = "doc_id", carry: tuple[str, ...] = ("doc_id",), similarity: float = 0.8, length: int = 2) -> DataFrame:
     """Group texts whose sets of shingles (``length`` words each) have at least this Jaccard similarity, in chains too.
 
-    Returns ``row`` (the carried columns), ``n_shingles`` and ``component``: the smallest
-    ``order`` value (an integer column) in the row's group.  Null and texts without words
-    are alone.  Repeated rows share a group; a null ``order`` never names one, unless all are null.
+    Returns ``row`` (the carried columns), ``n_shingles``, ``component``: the smallest
+    ``order`` value (an integer column) in the row's group, and ``group``, a number that
+    no two groups share.  Null and texts without words are alone, with no ``group``.
+    Repeated rows share a group; a null ``order`` never names one, unless all are null.
     """
     storage_root(frame.sparkSession)  # sees to it that checkpoints have a folder
     percent = round(100 * similarity)
@@ -225,9 +226,9 @@ def near_duplicates(frame: DataFrame, text: str = "text", order: str = "doc_id",
 
     roots = roots.select(F.col("a").alias("class"), F.col("b").alias("root"))
     own = classes.select("class", "id").join(roots, "class", "left").withColumn("root", F.coalesce("root", "class"))
-    labels = own.join(own.groupBy("root").agg(F.min("id").alias("component")), "root").select("class", "component")
+    labels = own.join(own.groupBy("root").agg(F.min("id").alias("component")), "root").select("class", "component", F.col("root").alias("group"))
     return signatures.select("row", "id", "n_shingles", "class").join(labels, "class", "left").select(
-        "row", "n_shingles", F.coalesce("component", "id").alias("component")
+        "row", "n_shingles", F.coalesce("component", "id").alias("component"), "group"
     )
 
 
