@@ -23,10 +23,16 @@ LEAST_QUALITY = 0.3
 SHINGLE_WORDS = 5
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The documents whose ids are not in ``rejected``; what finds those runs once."""
-    storage_root(docs.sparkSession)
-    return docs.join(small_side(rejected.distinct().checkpoint()), "doc_id", "left_anti").select(docs.columns)
+def _named(docs: DataFrame) -> DataFrame:
+    """Texts with a ``name``, their id and text hash: ids may be missing or shared."""
+    return docs.select(F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("name"), "doc_id", "text")
+
+
+def _among(docs: DataFrame, names: DataFrame, how: str) -> DataFrame:
+    """The documents whose name is (``left_semi``) or isn't (``left_anti``) in ``names``."""
+    names = names.select(F.col("name.doc_id").alias("named_id"), F.col("name.text_hash").alias("named_text"))
+    same = docs["doc_id"].eqNullSafe(names["named_id"]) & (F.xxhash64(docs["text"]) == names["named_text"])
+    return docs.join(small_side(names), same, how)
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,9 +42,15 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
-    groups = near_duplicates(docs, length=SHINGLE_WORDS)
-    return _without(docs, groups.where("row.doc_id <> component").select("row.doc_id"))
+    """Keep the document with the smallest id of each near-duplicate group; of repeated rows, one."""
+    storage_root(spark)  # sees to it that checkpoints have a folder
+    members = near_duplicates(_named(docs), carry=("name",), length=SHINGLE_WORDS).where("group is not null").select("row.name", "group").checkpoint()
+    first = F.struct(F.col("name.doc_id").isNull(), "name")
+    kept = members.groupBy("group").agg(F.min_by("name", first).alias("name"))
+    names = members.groupBy("name").agg(F.first("group").alias("group"), F.count("*").alias("n"))
+    judged = names.join(kept.select("name", F.lit(True).alias("kept")), "name", "left").where("kept is null or n > 1").checkpoint()
+    repeated = _among(docs, judged.where("kept"), "left_semi").dropDuplicates(["doc_id", "text"])
+    return _among(docs, judged, "left_anti").unionByName(repeated)
 
 
 def cut_repeated_spans(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,8 +64,8 @@ def cut_repeated_spans(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents of which a twentieth or more stands in the benchmark."""
-    found = find_contamination(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return _without(docs, found.where(is_contaminated(F.col("n_hit"), F.col("n_words"))).select("row.doc_id"))
+    found = find_contamination(_named(docs), spark.read.parquet(f"{sf_dir}/benchmark.parquet"), carry=("name",))
+    return _among(docs, found.where(is_contaminated(F.col("n_hit"), F.col("n_words"))).select("row.name").distinct().checkpoint(), "left_anti")
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
