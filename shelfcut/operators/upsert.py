@@ -8,6 +8,8 @@ its partition by an equal one.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -47,21 +49,35 @@ def read_newest(spark: SparkSession, path: str, schema: T.StructType) -> DataFra
     return newest(read_merges(spark, path, schema), "key").drop(MERGE)
 
 
+def unmerged_weeks(spark: SparkSession, path: str, history: DataFrame, version: str = "") -> dict[str, str]:
+    """Snapshot dates that aren't in the table yet, or have changed since, each with a digest of its rows and ``version``."""
+    rows = F.sum(F.xxhash64(*history.columns).cast("decimal(38,0)"))
+    weeks = {str(r[0]): f"{r[1]} {r[2]} {version}".rstrip() for r in history.groupBy("run_date").agg(F.count("*"), rows).collect()}
+    return {week: content for week, content in weeks.items() if fs.read_text(spark, f"{path}/_merged/{week}") != content}
+
+
+def rows_of(history: DataFrame, weeks: Iterable[str]) -> DataFrame:
+    """The history's rows of some snapshot dates."""
+    wanted = F.broadcast(history.sparkSession.createDataFrame([(week,) for week in weeks], f"{MERGE} string"))
+    return history.join(wanted, F.col("run_date").cast("string") == wanted[MERGE], "left_semi")
+
+
+def mark_merged(spark: SparkSession, path: str, weeks: dict[str, str]) -> None:
+    """Note that the table holds these snapshot dates."""
+    for week, content in weeks.items():
+        fs.write_text(spark, f"{path}/_merged/{week}", content)
+
+
 def merge_weeks(spark: SparkSession, path: str, history: DataFrame) -> None:
     """Merge every weekly snapshot that isn't in the table yet, or has changed since.
 
     Each run_date is a merge of its own.  Merges don't touch each other, so a backlog of
     weeks is written in one job, with the result of one merge after the other.
     """
-    rows = F.sum(F.xxhash64(*history.columns).cast("decimal(38,0)"))
-    weeks = {str(r[0]): f"{r[1]} {r[2]}" for r in history.groupBy("run_date").agg(F.count("*"), rows).collect()}
-    todo = [week for week, content in weeks.items() if fs.read_text(spark, f"{path}/_merged/{week}") != content]
-    if todo:
-        wanted = F.broadcast(spark.createDataFrame([(week,) for week in todo], f"{MERGE} string"))
-        week = F.col("run_date").cast("string")
-        merge_rows(path, history.join(wanted, week == wanted[MERGE], "left_semi"), week)
-    for week in todo:
-        fs.write_text(spark, f"{path}/_merged/{week}", weeks[week])
+    weeks = unmerged_weeks(spark, path, history)
+    if weeks:
+        merge_rows(path, rows_of(history, weeks), F.col("run_date").cast("string"))
+        mark_merged(spark, path, weeks)
 
 
 def read_tracked(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfcut.config import DEFAULT_CONFIG, ModelConfig
 from shelfcut.operators import ladders, snapshot, studies
@@ -27,6 +28,11 @@ def bounded_items(spark: SparkSession, tables_dir: str, cfg: ModelConfig = DEFAU
     return ladders.guideline_bounds(valid_items(spark, tables_dir, cfg), tables.read_org_rules(spark, tables_dir))
 
 
+def digest(table: DataFrame) -> str:
+    """Changes with any row of a table, not with their order."""
+    return str(tuple(table.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*table.columns).cast("decimal(38,0)"))).first()))
+
+
 def saved(spark: SparkSession, rows: DataFrame, name: str) -> DataFrame:
     """Write a table that a job reads more than once, and read it back."""
     path = run_path(spark, name)

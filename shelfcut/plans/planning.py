@@ -5,13 +5,16 @@ Like all jobs they take a session and the folder holding the input tables.
 
 from __future__ import annotations
 
+import hashlib
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcut.operators import forecasts, studies, uniform
+from shelfcut.config import DEFAULT_CONFIG
+from shelfcut.operators import forecasts, recommendations, studies, uniform
 from shelfcut.plans import common
-from shelfcut.session import stage_path
+from shelfcut.session import lasting_path, stage_path
+from shelfcut.sources import tables
 
 
 def uniform_ladder(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -53,3 +56,16 @@ def price_change_list(spark: SparkSession, tables_dir: str) -> DataFrame:
 def forecast_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted weekly sales against the stock drop a week later."""
     return forecasts.forecast_accuracy(common.history(spark, tables_dir))
+
+
+def recommendation_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which ladder was recommended for each item, from which snapshot until which.
+
+    The record outlives the call; a later call merges only snapshots that are new or have
+    changed, or all of them if the guideline rules or settings have.
+    """
+    path, rules = lasting_path(spark, "recommendations", tables_dir), tables.read_org_rules(spark, tables_dir)
+    version = hashlib.sha256(f"{common.digest(rules)} {DEFAULT_CONFIG}".encode()).hexdigest()[:16]
+    save = partial(common.saved, spark, name="recommendation_items")
+    recommendations.merge_snapshots(spark, path, common.history(spark, tables_dir), rules, save, version)
+    return recommendations.read_periods(spark, path)
