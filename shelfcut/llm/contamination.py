@@ -14,7 +14,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from shelfcut.llm.rows import carried, small_side
+from shelfcut.llm.rows import add_labels, carried, small_side
 from shelfcut.session import storage_root
 
 WINDOW = 13
@@ -134,8 +134,7 @@ def find_contamination(
         .select("key", covered(F.col("spans")).cast("long").alias("n_hit"), F.array_sort("items").alias("items"))
     )
     return (
-        texts.select("row", "key", count_words(F.col("text")).alias("n_words"))
-        .join(hits, "key", "left")
+        add_labels(texts.select("row", "key", count_words(F.col("text")).alias("n_words")), "key", hits)
         .select("row", "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"), F.coalesce("items", F.array().cast("array<string>")).alias("items"))
     )
 

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
 
 from shelfcut.llm.components import stars
-from shelfcut.llm.rows import carried, small_side
+from shelfcut.llm.rows import add_labels, carried, small_side
 from shelfcut.llm.words import chunks, mix, runs, split_words
 from shelfcut.session import storage_root
 
@@ -189,20 +189,20 @@ def near_duplicates(frame: DataFrame, text: str = "text", order: str = "doc_id",
     sketches = classes.select("class", "key", "sketch")
 
     def linked(pairs: DataFrame) -> DataFrame:
-        """The pairs (a, b) of classes that reach the similarity."""
+        """The pairs (a, b) of classes that reach the similarity; very many may have the same b."""
         a, b = (sketches.select(F.col("class").alias(x), F.col("sketch").alias(f"{x}_sketch"), F.col("key").alias(f"{x}_key")) for x in "ab")
         differing = F.aggregate(F.zip_with("a_sketch", "b_sketch", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda s, x: s + x)
-        likely = pairs.join(a, "a").join(b, "b").where(differing <= largest_difference(similarity)).select("a", "b", "a_key", "b_key").checkpoint()
+        likely = add_labels(pairs.join(a, "a"), "b", b, "inner").where(differing <= largest_difference(similarity)).select("a", "b", "a_key", "b_key").checkpoint()
         wanted = likely.select(F.explode(F.array("a_key", "b_key")).alias("key")).distinct()
         sets = _full_sets(documents, wanted, length)
         a, b = (sets.select(F.col("class").alias(x), F.col("members").alias(f"{x}_set")) for x in "ab")
         both, total = F.size(F.array_intersect("a_set", "b_set")), F.size("a_set") + F.size("b_set")
-        return likely.select("a", "b").join(a, "a").join(b, "b").where(100 * both >= percent * (total - both)).select("a", "b")
+        return add_labels(likely.select("a", "b"), "b", b, "inner").join(a, "a").where(100 * both >= percent * (total - both)).select("a", "b")
 
     # Most near copies resemble the member that shares most buckets with others: link each class to one such.
     weights = members.groupBy("class").agg(F.sum("n").alias("weight"))
     hubs = members.join(weights, "class").groupBy("bucket").agg(F.max(F.struct("weight", "class")).alias("hub"))
-    closest = members.join(hubs, "bucket").where("class <> hub.class").groupBy("class").agg(F.max("hub").alias("hub"))
+    closest = members.join(hubs, "bucket").where("class <> hub.class").groupBy("class").agg(F.max("hub").alias("hub")).checkpoint()
     roots = stars(linked(closest.select(F.col("class").alias("a"), F.col("hub.class").alias("b"))))
 
     # Then compare what the buckets still hold of different components.
@@ -227,7 +227,7 @@ def near_duplicates(frame: DataFrame, text: str = "text", order: str = "doc_id",
     roots = roots.select(F.col("a").alias("class"), F.col("b").alias("root"))
     own = classes.select("class", "id").join(roots, "class", "left").withColumn("root", F.coalesce("root", "class"))
     labels = own.join(own.groupBy("root").agg(F.min("id").alias("component")), "root").select("class", "component", F.col("root").alias("group"))
-    return signatures.select("row", "id", "n_shingles", "class").join(labels, "class", "left").select(
+    return add_labels(signatures.select("row", "id", "n_shingles", "class"), "class", labels).select(
         "row", "n_shingles", F.coalesce("component", "id").alias("component"), "group"
     )
 

@@ -30,6 +30,31 @@ def small_side(frame: DataFrame) -> DataFrame:
     return F.broadcast(frame) if frame.count() <= BROADCAST_ROWS else frame
 
 
+#: Keys, the most frequent ones, whose rows :func:`add_labels` deals to several tasks.
+HOT_KEYS = 100
+#: Tasks, at most, that share the rows of one key.
+SHARES = 1000
+
+
+def add_labels(frame: DataFrame, key: str, labels: DataFrame, how: str = "left") -> DataFrame:
+    """Join ``labels``, one row per key, to a table in which one key may hold a third of all rows.
+
+    Rows of the most frequent keys are dealt into shares, about as large as the rows of
+    the least frequent of these keys, and their labels are copied to every share.
+    ``frame`` is read twice, so it should be saved or cheap; a null key has no label.
+    """
+    top = frame.groupBy(key).count().where(F.col(key).isNotNull()).orderBy(F.desc("count"), key).limit(HOT_KEYS).collect()
+    least = top[-1]["count"] if top else 1
+    shares = [(r[key], min(SHARES, -(-r["count"] // least))) for r in top if r["count"] > least]
+    if not shares:
+        return frame.join(labels, key, how)
+    hot = F.broadcast(frame.sparkSession.createDataFrame(shares, T.StructType([frame.schema[key], T.StructField("_shares", T.LongType())])))
+    count = F.coalesce("_shares", F.lit(1))
+    dealt = frame.join(hot, key, "left").withColumn("_share", F.pmod(F.monotonically_increasing_id(), count)).drop("_shares")
+    copied = labels.join(hot, key, "left").withColumn("_share", F.explode(F.sequence(F.lit(0).cast("long"), count - 1))).drop("_shares")
+    return dealt.join(copied, [key, "_share"], how).drop("_share")
+
+
 def map_texts(
     frame: DataFrame,
     text: str,
