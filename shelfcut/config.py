@@ -42,6 +42,7 @@ class ModelConfig:
     charge_every_change: bool = False
     report_final_net: bool = False
     floor_opening_stock: bool = False
+    half_up_prices: bool = False
     # Target number of candidate ladders scored together in one NumPy pass.
     candidates_per_chunk: int = 400_000
     # Candidate ladders that one Spark task scores, about.

@@ -1,13 +1,15 @@
 """Stage, slot, rollup and report figures of two made-up items, worked out by hand."""
 
 import glob
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import Row
 
-from shelfcut.operators import projection, reports, rollups, scenarios, whatif
+from shelfcut.config import DEFAULT_CONFIG
+from shelfcut.operators import projection, reports, rollups, scenarios, snapshot, whatif
 from shelfcut.plans import jobs, nightly
-from shelfcut.schema import MARKDOWN_REPORT_FIELDS, WEEKLY_REPORT_FIELDS
+from shelfcut.schema import CURRENT_REPORT_FIELDS, MARKDOWN_REPORT_FIELDS, WEEKLY_REPORT_FIELDS
 from tests.rows import history
 
 #: Bits of the slots "Scenario 1[5%]" and "Scenario 3[5%]", and of all 19.
@@ -164,6 +166,14 @@ def test_markdown_report(spark, season, latest):
     assert [r.org for r in report.where("season = 'ALL'").collect()] == ["KITEWAY"]
 
 
+@pytest.mark.parametrize("half_up, price", [(False, 12.35), (True, 12.34)])
+def test_rounding_of_prices(spark, half_up, price):
+    latest = history(spark, [dict(reg_price=12.341)])
+    settings = replace(DEFAULT_CONFIG, half_up_prices=half_up)
+    report = reports.current_report(latest, snapshot.valid_items(latest), stand_in(spark, CURRENT_REPORT_FIELDS), settings)
+    assert {r.dlr_avg_reg_price for r in report.where("org = 'SOLANO'").collect()} == {price}
+
+
 def test_feeds_are_in_order_across_files(spark, weekly, latest, tmp_path):
     report = reports.weekly_report(jobs.report_rows(weekly), latest, stand_in(spark, WEEKLY_REPORT_FIELDS))
     nightly.write_feeds(spark, {"weekly": report.repartition(7)}, str(tmp_path), "2016-05-01").collect()
