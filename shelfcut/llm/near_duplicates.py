@@ -226,7 +226,7 @@ def near_duplicates(frame: DataFrame, text: str = "text", order: str = "doc_id",
 
     roots = roots.select(F.col("a").alias("class"), F.col("b").alias("root"))
     own = classes.select("class", "id").join(roots, "class", "left").withColumn("root", F.coalesce("root", "class"))
-    labels = own.join(own.groupBy("root").agg(F.min("id").alias("component")), "root").select("class", "component", F.col("root").alias("group"))
+    labels = add_labels(own, "root", own.groupBy("root").agg(F.min("id").alias("component")), "inner").select("class", "component", F.col("root").alias("group"))
     return add_labels(signatures.select("row", "id", "n_shingles", "class"), "class", labels).select(
         "row", "n_shingles", F.coalesce("component", "id").alias("component"), "group"
     )
