@@ -29,6 +29,9 @@ from shelfcut.session import run_path
 BLOCK = 512
 #: Text in one shard of the index.
 SHARD_BYTES = 8 << 20
+#: Shards are read together up to this size. Parquet looks at the size of a row group after
+#: 100 rows unless told otherwise, and a row here is a whole shard.
+_STORED = {"parquet.block.size": SHARD_BYTES, "parquet.page.size.row.check.min": 1, "parquet.page.size.row.check.max": 1}
 #: Distinct terms of the queries that are searched together.
 QUERY_TERMS = 100_000
 
@@ -95,7 +98,7 @@ def build_index(frame: DataFrame, text: str = "text", order: str = "doc_id") ->
 
     schema = "documents long, length long, " + ", ".join(f"{name} binary" for name in _ARRAYS)
     path = run_path(frame.sparkSession, "lexical_index")
-    frame.select(frame[order].cast("long").alias("id"), frame[text].cast("string").alias("text")).mapInArrow(shards, schema).write.option("compression", "zstd").parquet(path)
+    frame.select(frame[order].cast("long").alias("id"), frame[text].cast("string").alias("text")).mapInArrow(shards, schema).write.options(compression="zstd", **_STORED).parquet(path)
     return frame.sparkSession.read.parquet(path)
 
 

@@ -7,6 +7,7 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from shelfcut.llm import lexical_search
@@ -78,6 +79,17 @@ def test_best_documents(spark, monkeypatch):
     assert sorted(map(tuple, got.collect()), key=repr) == every_score(documents, queries, 10)
 
 
+def test_shards_are_stored_apart(spark, monkeypatch):
+    """However many shards a task writes, few of them are in memory at once when they are read."""
+    monkeypatch.setattr(lexical_search, "SHARD_BYTES", 3_000)
+    monkeypatch.setitem(lexical_search._STORED, "parquet.block.size", 3_000)
+    documents, _ = made_up_tables(1)
+    index = build_index(spark.createDataFrame(documents, "doc_id long, text string").coalesce(1))
+    stored = [pq.ParquetFile(path.removeprefix("file:").replace("///", "/")).metadata for path in index.inputFiles()]
+    groups = [data.row_group(i).num_rows for data in stored for i in range(data.num_row_groups)]
+    assert sum(groups) > 10 and max(groups) <= 2
+
+
 def test_empty_tables(spark):
     documents = spark.createDataFrame([], "doc_id long, text string")
     some = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
