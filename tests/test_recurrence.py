@@ -115,3 +115,24 @@ def test_chunks_never_split_an_item():
     assert chunks[0] == (0, 2)
     assert all(s < e for s, e in chunks)
     assert chunks[-1][1] == len(counts)
+
+
+def test_ladders_with_the_same_first_cuts_share_their_season():
+    from shelfcut.operators.ladders import ladder_dimension_rows
+
+    lads = [lad for lad in ladder_dimension_rows() if len(lad) == 3 and 20 <= lad[0] <= 40]
+    cuts = np.array([[*lad, 0, 0] for lad in lads])
+    shared = R._new_from(np.zeros(len(lads), dtype=np.int64), cuts)
+    assert (shared <= 0).sum() == 5 and (shared <= 1).sum() == len({lad[:2] for lad in lads}) and (shared <= 2).all()
+
+
+def test_sharing_changes_no_figure(spark, small):
+    from shelfcut.operators import scoring
+    from shelfcut.plans import common
+
+    inputs = scoring.kernel_inputs(common.bounded_items(spark, small), with_cost=True).toArrow().combine_chunks()
+    for chunk in scoring.candidates(inputs.to_batches()):
+        some = chunk.only(np.arange(min(len(chunk.item), 20_000)))
+        shared, apart = some.season(), some.season(detail=True)
+        for name in ("final_net", "peak_net", "final_stock", "units", "revenue"):
+            np.testing.assert_allclose(getattr(shared, name), getattr(apart, name), rtol=1e-12)
