@@ -37,3 +37,10 @@ def test_top_exposure_limits_each_chain_before_the_shuffle(spark, small):
 def test_changed_items_limits_rows_per_key_date_before_the_shuffle(spark, small):
     text = plan_text(jobs.changed_items(spark, small))
     assert "WindowGroupLimit" in text
+
+
+def test_whatif_ladders_are_chosen_and_projected_where_they_were_scored(spark, small):
+    """Items are dealt once; neither their ladders nor the weekly rows are shuffled again."""
+    for job in (jobs.ladder_depths, jobs.scenario_partial_shift, jobs.season_totals, jobs.project_weeks, jobs.impute_scenarios):
+        text = plan_text(job(spark, small))
+        assert "Window" not in text and "Aggregate" not in text and "Join" not in text, job.__name__

@@ -72,3 +72,18 @@ def test_imputation_fills_every_slot(spark):
     assert sum(not r.is_imputed for r in out) == 2
     assert all(r.ladder == [30] for r in out if r.is_imputed)
     assert F is not None
+
+
+def test_tags_told_in_the_scoring_task_are_those_of_a_scored_table(spark, small):
+    from shelfcut.operators import scoring, selection, whatif
+    from shelfcut.plans import common, jobs
+
+    inputs = common.saved(spark, scoring.kernel_inputs(common.bounded_items(spark, small)), "test_inputs")
+    names = "key ladder legit opt depths depth is_optimum scenario1 scenario2 scenario3".split()
+    as_set = lambda rows, *more: {str(tuple(r)) for r in rows.select(*names, *more).collect()}
+    expected = scenarios.tag_ladders(scoring.score_ladders(inputs)).cache()
+    found = selection.tagged_ladders(inputs, chosen=False)
+    assert as_set(found) == as_set(expected) and found.count() == expected.count()
+    slots = {(r.key, str(r.ladder)): r.slots for r in whatif.with_slots(scenarios.selected_ladders(expected)).collect()}
+    projected = jobs.projected_ladders(spark, small).select("key", "ladder", "slots").collect()
+    assert slots and {(r.key, str(r.ladder)): r.slots for r in projected} == slots
