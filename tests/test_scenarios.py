@@ -87,3 +87,21 @@ def test_tags_told_in_the_scoring_task_are_those_of_a_scored_table(spark, small)
     slots = {(r.key, str(r.ladder)): r.slots for r in whatif.with_slots(scenarios.selected_ladders(expected)).collect()}
     projected = jobs.projected_ladders(spark, small).select("key", "ladder", "slots").collect()
     assert slots and {(r.key, str(r.ladder)): r.slots for r in projected} == slots
+
+
+def standin_items(spark, small):
+    from shelfcut.plans import common
+
+    return common.bounded_items(spark, small).withColumn("opt", scenarios.standin_optimum(F.col("lo"))).cache()
+
+
+def test_shifts_built_from_an_optimum_are_those_among_all_ladders(spark, small):
+    items = standin_items(spark, small)
+    listed = ladders.enumerate_ladders(items, ladders.ladder_dimension(spark)).join(items.select("key", "md_count", "opt"), "key")
+    near = scenarios.ladder_depths(listed).where("depth <> 0")
+    names = ["key", "ladder", "depth", "first_cut", "parallel", "partial"]
+    expected = scenarios.scenario_flags(near).where("first_cut or parallel or partial").select(names).collect()
+    found = scenarios.standin_shift_flags(items)
+    assert expected and sorted(map(str, found.select(names).collect())) == sorted(map(str, expected))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan.split("InMemoryRelation")[0]  # no ladder is looked up
