@@ -105,3 +105,16 @@ def test_shifts_built_from_an_optimum_are_those_among_all_ladders(spark, small):
     assert expected and sorted(map(str, found.select(names).collect())) == sorted(map(str, expected))
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert "Join" not in plan.split("InMemoryRelation")[0]  # no ladder is looked up
+
+
+def test_slots_around_a_given_optimum(spark, small):
+    items = standin_items(spark, small)
+    slots = scenarios.standin_slots(items)
+    filled = {(r.key, r.scenario, r.depth): r.ladder for r in slots.where("scenario <> 0 and not is_imputed").collect()}
+    flags = scenarios.standin_shift_flags(items).collect()
+    expected = {(r.key, 1, r.depth): r.ladder for r in flags if r.first_cut} | {(r.key, 2, r.depth): r.ladder for r in flags if r.parallel or r.partial}
+    assert filled == expected
+    assert slots.count() == 13 * items.count()
+    assert slots.where("is_imputed or scenario = 0").join(items.select("key", "opt"), "key").where("ladder <> opt").isEmpty()
+    plan = slots._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan.split("InMemoryRelation")[0]  # slots are filled row by row
