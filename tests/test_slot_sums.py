@@ -42,3 +42,10 @@ def test_weekly_sums(items, parts):
     assert parts.select("part").distinct().count() > 10
     assert_same(by_group(rollups.weekly_ratios(slot_sums.weekly_sums(parts)), rollups.WEEKLY_FIXED),
                 by_group(rollups.weekly_metrics_raw(rows), rollups.WEEKLY_FIXED))
+
+
+@pytest.mark.parametrize("net", ["peak_net", "final_net"])
+def test_markdown_sums(items, parts, net):
+    rows = jobs.report_rows(projection.summarise(projection.project_ladders(items), with_weeks=False))
+    assert_same(by_group(rollups.markdown_ratios(slot_sums.markdown_sums(parts, net)), rollups.MARKDOWN_FIXED),
+                by_group(rollups.markdown_metrics_raw(rows, net), rollups.MARKDOWN_FIXED))
