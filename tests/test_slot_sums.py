@@ -49,3 +49,8 @@ def test_markdown_sums(items, parts, net):
     rows = jobs.report_rows(projection.summarise(projection.project_ladders(items), with_weeks=False))
     assert_same(by_group(rollups.markdown_ratios(slot_sums.markdown_sums(parts, net)), rollups.MARKDOWN_FIXED),
                 by_group(rollups.markdown_metrics_raw(rows, net), rollups.MARKDOWN_FIXED))
+
+
+@pytest.mark.parametrize("job", [jobs.weekly_metrics, jobs.markdown_metrics, jobs.unpivot_stages])
+def test_figures_are_not_copied_to_every_grouping_set_before_a_shuffle(spark, small, job):
+    assert "Expand" not in job(spark, small)._jdf.queryExecution().executedPlan().toString()
