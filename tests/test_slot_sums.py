@@ -51,6 +51,6 @@ def test_markdown_sums(items, parts, net):
                 by_group(rollups.markdown_metrics_raw(rows, net), rollups.MARKDOWN_FIXED))
 
 
-@pytest.mark.parametrize("job", [jobs.weekly_metrics, jobs.markdown_metrics, jobs.unpivot_stages, jobs.weekly_report])
+@pytest.mark.parametrize("job", [jobs.weekly_metrics, jobs.markdown_metrics, jobs.unpivot_stages, jobs.weekly_report, jobs.markdown_report])
 def test_figures_are_not_copied_to_every_grouping_set_before_a_shuffle(spark, small, job):
     assert "Expand" not in job(spark, small)._jdf.queryExecution().executedPlan().toString()
