@@ -106,3 +106,14 @@ def test_every_missing_style_is_padded(spark):
     assert got == ["KITEWAY", "SOLANO"]
     present = history(spark, [dict(key="a", org=" kiteway"), dict(key="b", org="kiteway")])
     assert sorted(r.a for r in reports.pad_missing_orgs(present, pads).collect()) == ["SOLANO"]
+
+
+def test_the_last_of_repeated_keys_is_kept_by_a_single_sort(spark):
+    from shelfcut.functions import packed
+
+    entries = spark.createDataFrame([([(2, 1.0), (1, 5.0), (2, 3.0), (1, 4.0), (3, 0.5)],), ([],)], "e array<struct<k int, v double>>")
+    kept = entries.select(packed.last_per_key(F.col("e")).alias("e"))
+    assert [[tuple(x) for x in r.e] for r in kept.collect()] == [[(1, 4.0), (2, 3.0), (3, 0.5)], []]
+    assert kept._jdf.queryExecution().optimizedPlan().toString().count("sort_array(") == 1
+    for_each = kept._jdf.queryExecution().optimizedPlan().toString().split("filter(")[1]
+    assert "sort" not in for_each  # not sorted again for each entry

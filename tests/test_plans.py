@@ -44,3 +44,8 @@ def test_whatif_ladders_are_chosen_and_projected_where_they_were_scored(spark, s
     for job in (jobs.ladder_depths, jobs.scenario_partial_shift, jobs.season_totals, jobs.project_weeks, jobs.impute_scenarios):
         text = plan_text(job(spark, small))
         assert "Window" not in text and "Aggregate" not in text and "Join" not in text, job.__name__
+
+
+def test_packed_columns_are_decoded_once_for_each_row(spark, small):
+    lines = plan_text(jobs.item_week_factors(spark, small)).splitlines()
+    assert [line.strip(" :+-*()0123456789").split()[0] for line in lines if "split(" in line] == ["Generate"]
