@@ -118,3 +118,15 @@ def test_slots_around_a_given_optimum(spark, small):
     assert slots.where("is_imputed or scenario = 0").join(items.select("key", "opt"), "key").where("ladder <> opt").isEmpty()
     plan = slots._jdf.queryExecution().executedPlan().toString()
     assert "Join" not in plan.split("InMemoryRelation")[0]  # slots are filled row by row
+
+
+def test_ladders_are_summarised_in_the_task_that_projects_them(spark, small):
+    from shelfcut.operators import projection
+    from shelfcut.plans import common
+
+    names = ["key", "ladder", "slots", "final_net", "peak_net", "tot_cost", "gma_final", "salvage", "stages", "weeks"]
+    apart = projection.summarise(projection.project_ladders(common.saved_items(spark, small)))
+    together = projection.summarise_items(common.projection_items(spark, small))
+    rows = lambda df: sorted(map(str, df.select(names).collect()))
+    assert rows(together) == rows(apart) != []
+    assert together._jdf.queryExecution().executedPlan().toString().count("MapInArrow") == 1
