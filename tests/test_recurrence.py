@@ -126,6 +126,16 @@ def test_ladders_with_the_same_first_cuts_share_their_season():
     assert (shared <= 0).sum() == 5 and (shared <= 1).sum() == len({lad[:2] for lad in lads}) and (shared <= 2).all()
 
 
+@pytest.mark.parametrize("detail", [False, True])
+def test_items_with_short_and_long_seasons_mix(detail):
+    block = R.item_block(batch_of(ODD_ITEMS))
+    pairs = [(i, lad) for i in (2, 0, 3, 1) for lad in LADDERS[ODD_ITEMS[i]["key"]]]
+    cuts = np.array([list(lad) + [0] * (5 - len(lad)) for _, lad in pairs])
+    res = R.fold(block, np.array([i for i, _ in pairs]), cuts, detail=detail)
+    expected = [simulate(ODD_ITEMS[i], lad)[1:] for i, lad in pairs]
+    np.testing.assert_allclose(np.array([res.final_net, res.peak_net]).T, expected, rtol=1e-9)
+
+
 def test_sharing_changes_no_figure(spark, small):
     from shelfcut.operators import scoring
     from shelfcut.plans import common
